@@ -12,7 +12,7 @@ on when a later call arrives).  So each job is one streaming query whose
    calls partitioned by UTC start day, modules and steps by a hash bucket of
    the call id, plus a call-id -> day index - subtracting rows already stored,
    so a replayed batch adds nothing;
-2. finds the start days the batch can change (days of new calls, the days
+2. finds the start days the batch can change (days of its calls, the days
    either side of them for the 24-hour flags, days of calls that received
    modules or steps);
 3. recomputes the output for those days only, from the state, with the same
@@ -39,7 +39,7 @@ from callmart.operators.indicators import OUTAGE_MODULE
 from callmart.operators.neighbours import recall_flags
 from callmart.plans.mart import build_summary
 from callmart.schemas import IVR_CALLS, IVR_MODULES, IVR_STEPS
-from callmart.session import reliable_checkpoint, scratch_path
+from callmart.session import scratch_path
 
 NULL_DAY = -1  # day partition of calls without a start
 DEFAULT_BUCKETS = 64
@@ -104,38 +104,30 @@ class LogState:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(self.schemas[name][0]).parquet(self.path(name))
 
-    def _append_new(self, rows: DataFrame, name: str, part: str) -> DataFrame:
-        """Append the rows not stored yet and return them.
+    def _append_new(self, rows: DataFrame, name: str) -> None:
+        """Append the rows not stored yet (compared on every column, NULLs equal).
 
-        The new rows are checkpointed to shared storage before the append: a
-        recomputation after the append would otherwise find them stored and
-        return nothing.
+        Only the stored partitions the rows fall in are read.  The file list of
+        the stored table is fixed when the job is planned, so a retried task
+        never sees this job's own output.
         """
-        touched = [r[0] for r in rows.select(part).distinct().collect()]
-        if not touched:
-            return rows.limit(0)
-        stored = self.read(name).where(F.col(part).isin(touched)).select(*rows.columns)
-        new = reliable_checkpoint(rows.distinct().subtract(stored))
-        new.write.mode("append").partitionBy(part).parquet(self.path(name))
-        return new
-
-    def add(self, calls: DataFrame, modules: DataFrame, steps: DataFrame) -> dict[str, DataFrame]:
-        """Store a batch; returns the genuinely new rows of each log."""
-        new_calls = self._append_new(calls.withColumn("_day", _day()), "calls", "_day")
-        self._append_new(new_calls.select("ivr_id", "_day").withColumn("_bucket", self.bucket()),
-                         "call_days", "_bucket")
-        new_modules = self._append_new(modules.withColumn("_bucket", self.bucket()), "modules", "_bucket")
-        new_steps = self._append_new(steps.withColumn("_bucket", self.bucket()), "steps", "_bucket")
-        return {"calls": new_calls, "modules": new_modules, "steps": new_steps}
+        part = self.schemas[name][1]
+        stored = self.read(name).join(rows.select(part).distinct(), part, "left_semi").select(*rows.columns)
+        rows.distinct().subtract(stored).write.mode("append").partitionBy(part).parquet(self.path(name))
+
+    def add(self, calls: DataFrame, modules: DataFrame, steps: DataFrame) -> None:
+        """Store a batch of log rows; rows already stored are skipped."""
+        c = calls.withColumn("_day", _day())
+        self._append_new(c, "calls")
+        self._append_new(c.select("ivr_id", "_day").withColumn("_bucket", self.bucket()), "call_days")
+        self._append_new(modules.withColumn("_bucket", self.bucket()), "modules")
+        self._append_new(steps.withColumn("_bucket", self.bucket()), "steps")
 
     def days_of(self, ids: DataFrame) -> list[int]:
-        """Start days of the stored calls among ``ids`` (looked up only in their buckets)."""
+        """Start days of the stored calls among ``ids`` (only their buckets are read)."""
         ids = ids.select("ivr_id").distinct().withColumn("_bucket", self.bucket())
-        buckets = [r[0] for r in ids.select("_bucket").distinct().collect()]
-        if not buckets:
-            return []
-        index = self.read("call_days").where(F.col("_bucket").isin(buckets))
-        return [r[0] for r in index.join(ids, ["ivr_id", "_bucket"], "left_semi").select("_day").distinct().collect()]
+        index = self.read("call_days").join(ids, ["_bucket", "ivr_id"], "left_semi")
+        return [r[0] for r in index.select("_day").distinct().collect()]
 
     def calls_on(self, days: list[int]) -> DataFrame:
         return self.read("calls").where(F.col("_day").isin(days))
@@ -150,12 +142,17 @@ def _split(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return tuple(batch.where(F.col("_src") == tag).select(f"{tag}.*") for tag, _ in _TAGS.values())
 
 
-def _touched_days(state: LogState, new: dict[str, DataFrame], neighbours: bool) -> list[int]:
-    days = {r[0] for r in new["calls"].select("_day").distinct().collect()}
+def _touched_days(state: LogState, calls: DataFrame, modules: DataFrame, steps: DataFrame,
+                  neighbours: bool) -> list[int]:
+    """Start days whose output a batch can change (computed from the batch rows).
+
+    Rows already stored change nothing, but re-deriving their days only costs
+    a rewrite of the same rows.
+    """
+    ids = calls.select("ivr_id").unionByName(modules.select("ivr_id")).unionByName(steps.select("ivr_id"))
+    days = set(state.days_of(ids))
     if neighbours:
         days |= {d2 for d in days if d != NULL_DAY for d2 in _adjacent(d)}
-    child_ids = new["modules"].select("ivr_id").unionByName(new["steps"].select("ivr_id"))
-    days |= set(state.days_of(child_ids))
     return sorted(days)
 
 
@@ -220,6 +217,21 @@ _OUTPUTS: dict[str, tuple[Callable[[LogState, list[int]], DataFrame], bool, tupl
 }
 
 
+def apply_batch(state: LogState, output: str, calls: DataFrame, modules: DataFrame,
+                steps: DataFrame, out: str) -> list[int]:
+    """Store one batch of log rows and refresh the output days it can change.
+
+    Idempotent: applying the same rows again stores nothing new and rewrites
+    the same days with the same rows.  Returns the refreshed days.
+    """
+    builder, neighbours, _ = _OUTPUTS[output]
+    state.add(calls, modules, steps)
+    days = _touched_days(state, calls, modules, steps, neighbours)
+    if days:
+        _replace_days(builder(state, days), out)
+    return days
+
+
 def start_maintenance(spark: SparkSession, output: str, folders: Mapping[str, str], work: str,
                       file_globs: Mapping[str, str] | None = None,
                       max_files_per_trigger: int | None = None,
@@ -232,7 +244,7 @@ def start_maintenance(spark: SparkSession, output: str, folders: Mapping[str, st
     the output (``<work>/output``, partitioned by UTC start day).  Restarting
     with the same ``work`` resumes where the last run stopped.
     """
-    builder, neighbours, logs = _OUTPUTS[output]
+    logs = _OUTPUTS[output][2]
     streams = {
         name: log_stream(spark, folders[name], _TAGS[name][1], (file_globs or {}).get(name),
                          max_files_per_trigger)
@@ -243,11 +255,7 @@ def start_maintenance(spark: SparkSession, output: str, folders: Mapping[str, st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        calls, modules, steps = _split(batch)
-        new = state.add(calls, modules, steps)
-        days = _touched_days(state, new, neighbours)
-        if days:
-            _replace_days(builder(state, days), out)
+        apply_batch(state, output, *_split(batch), out)
         batch.unpersist()
 
     writer = _tagged_union(streams).writeStream.foreachBatch(handle) \
@@ -304,13 +312,13 @@ def stream_outage_calls_15min(spark: SparkSession, base: str) -> DataFrame:
 
 CALLS_PER_HOUR_SQL = """
 WITH c AS (SELECT DISTINCT * FROM ivr_calls)
-SELECT time_bucket(INTERVAL 1 HOUR, start_date) AS window_start, count(*) AS calls,
+SELECT to_timestamp(floor(epoch(start_date) / 3600) * 3600) AS window_start, count(*) AS calls,
        count(DISTINCT phone_number) AS callers
 FROM c WHERE start_date IS NOT NULL GROUP BY 1"""
 
 OUTAGE_CALLS_15MIN_SQL = """
 WITH c AS (SELECT DISTINCT * FROM ivr_calls)
-SELECT time_bucket(INTERVAL 15 MINUTE, start_date) AS window_start, count(*) AS calls,
+SELECT to_timestamp(floor(epoch(start_date) / 900) * 900) AS window_start, count(*) AS calls,
        count(*) FILTER (WHERE ivr_id IN (SELECT ivr_id FROM ivr_modules WHERE module_name = 'AVERIA_MASIVA'))
          AS outage_calls
 FROM c WHERE start_date IS NOT NULL GROUP BY 1"""
