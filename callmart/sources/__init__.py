@@ -36,6 +36,7 @@ def load(spark: SparkSession, path: str, schema: T.StructType | None = None,
         reader = (
             reader.option("header", "true")
             .option("mode", "PERMISSIVE")
+            .option("nullValue", "\u0000")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
