@@ -19,6 +19,7 @@ from callmart.operators.flatten import (
 from callmart.operators.indicators import OUTAGE_MODULE, call_indicators
 from callmart.operators.neighbours import chains, previous_in_sequence, recall_flags
 from callmart.operators.ranking import dense_keys, nearest_rank_quantiles
+from callmart.plans.mart import _BACK, _DATE_ID, _DETAIL_SQL, _FORWARD, _KNOWN, _SOURCES_SQL, _VDN
 from callmart.schemas import IVR_CALLS, IVR_MODULES, IVR_STEPS
 
 
@@ -404,9 +405,6 @@ def surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
-from callmart.plans.mart import (  # noqa: E402  (shared SQL fragments)
-    _DATE_ID, _DETAIL_SQL, _FORWARD, _BACK, _KNOWN, _SOURCES_SQL, _VDN,
-)
 
 _W = "WITH" + _SOURCES_SQL
 _WD = "WITH" + _SOURCES_SQL + "," + _DETAIL_SQL
