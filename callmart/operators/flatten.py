@@ -10,20 +10,24 @@ from callmart.schemas import IVR_CALLS, IVR_MODULES, IVR_STEPS
 
 
 def distinct_calls(calls: DataFrame) -> DataFrame:
-    """One row per call id; rows sharing an id are copies of one call."""
-    return calls.dropDuplicates(["ivr_id"])
+    """One row per call id; rows sharing an id are copies of one call.
+
+    Because repeats are exact copies, the exact distinct after hash-partitioning
+    on the id gives one row per id.  It runs as a hash aggregate on the rows
+    (no sort, no per-column ``first`` buffers), and the result stays
+    partitioned on the id for the joins and groupings that follow.
+    """
+    return calls.repartition("ivr_id").distinct()
 
 
 def distinct_modules(modules: DataFrame, by_call: bool = False) -> DataFrame:
     """One row per (call id, module sequence); rows sharing it are copies.
 
-    With ``by_call`` the rows are first hash-partitioned on the call id, which
-    satisfies the deduplication and lets a following join on the call id run
-    without another shuffle.
+    Partitioned on the call id with ``by_call`` (for a join on the call id),
+    else on the module key.
     """
-    if by_call:
-        modules = modules.repartition("ivr_id")
-    return modules.dropDuplicates(["ivr_id", "module_sequece"])
+    keys = ["ivr_id"] if by_call else ["ivr_id", "module_sequece"]
+    return modules.repartition(*keys).distinct()
 
 
 def distinct_steps(steps: DataFrame, by_module: bool = False) -> DataFrame:

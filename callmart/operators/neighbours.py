@@ -6,9 +6,9 @@ the nearest neighbours in (time, id) order matter, so a sorted window answers
 it in one pass.  A plain window partitioned by the number would still put a
 hot number - one caller can hold a large share of all calls - into a single
 task, so the window is partitioned by (number, time bucket).  The first and
-last row of each bucket take their outside neighbour from the adjacent
-non-empty bucket, found with a second window over one summary row per
-(number, bucket): that table grows with the time span, not with the calls.
+last row of each bucket take their outside neighbour from a second window
+over just those edge rows, partitioned by number: at most two rows per
+non-empty bucket, so it grows with the time span, not with the calls.
 """
 
 from __future__ import annotations
@@ -25,42 +25,40 @@ DEFAULT_BUCKET_MICROS = MICROS_PER_HOUR
 
 
 def ordered_neighbours(df: DataFrame, key: str, t: str, order_id: str,
-                       bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
+                       bucket_micros: int = DEFAULT_BUCKET_MICROS, deduplicate: bool = False) -> DataFrame:
     """Add the previous and next row of the same ``key`` in (``t``, ``order_id``) order.
 
     ``t`` is a non-NULL long (for instance epoch microseconds) and ``order_id``
     a unique, non-NULL tiebreaker.  Adds ``prev_t``, ``prev_id``, ``next_t``
-    and ``next_id`` (NULL at either end of a key's sequence).
+    and ``next_id`` (NULL at either end of a key's sequence).  With
+    ``deduplicate``, exact repeated rows are dropped inside the same layout.
+
+    Plan: one exchange on (key, bucket) and a window inside each bucket.  The
+    rows that lack a neighbour inside their bucket - the first and last of
+    each bucket, at most two per bucket - take it from a second window over
+    those edge rows alone, partitioned by key, and rejoin by union.
     """
     b = "_bucket"
-    d = df.withColumn(b, F.floor(F.col(t) / F.lit(bucket_micros)).cast("long"))
+    d = df.withColumn(b, F.floor(F.col(t) / F.lit(bucket_micros)).cast("long")).repartition(key, b)
+    if deduplicate:
+        d = d.distinct()
+    me = F.struct(F.col(t).alias("t"), F.col(order_id).alias("id"))
     w = Window.partitionBy(key, b).orderBy(t, order_id)
-    d = (
-        d.withColumn("_in_prev", F.lag(F.struct(F.col(t).alias("t"), F.col(order_id).alias("id"))).over(w))
-        .withColumn("_in_next", F.lead(F.struct(F.col(t).alias("t"), F.col(order_id).alias("id"))).over(w))
-    )
-    # One row per non-empty (key, bucket): its first and last element.  Same
-    # partitioning as the window above, so no shuffle.
-    edges = d.groupBy(key, b).agg(
-        F.min(F.struct(F.col(t).alias("t"), F.col(order_id).alias("id"))).alias("_first"),
-        F.max(F.struct(F.col(t).alias("t"), F.col(order_id).alias("id"))).alias("_last"),
-    )
-    wb = Window.partitionBy(key).orderBy(b)
-    edges = edges.select(
-        key,
-        b,
-        F.lag("_last").over(wb).alias("_before"),
-        F.lead("_first").over(wb).alias("_after"),
+    d = d.withColumn("_prev", F.lag(me).over(w)).withColumn("_next", F.lead(me).over(w))
+    inner = d.where(F.col("_prev").isNotNull() & F.col("_next").isNotNull())
+    edge = d.where(F.col("_prev").isNull() | F.col("_next").isNull())
+    wk = Window.partitionBy(key).orderBy(t, order_id)
+    edge = (
+        edge.withColumn("_prev", F.coalesce(F.col("_prev"), F.lag(me).over(wk)))
+        .withColumn("_next", F.coalesce(F.col("_next"), F.lead(me).over(wk)))
     )
-    j = d.join(edges, [key, b], "left")
-    prev = F.coalesce(F.col("_in_prev"), F.col("_before"))
-    nxt = F.coalesce(F.col("_in_next"), F.col("_after"))
     return (
-        j.withColumn("prev_t", prev["t"])
-        .withColumn("prev_id", prev["id"])
-        .withColumn("next_t", nxt["t"])
-        .withColumn("next_id", nxt["id"])
-        .drop("_in_prev", "_in_next", "_before", "_after", b)
+        inner.unionByName(edge)
+        .withColumn("prev_t", F.col("_prev.t"))
+        .withColumn("prev_id", F.col("_prev.id"))
+        .withColumn("next_t", F.col("_next.t"))
+        .withColumn("next_id", F.col("_next.id"))
+        .drop("_prev", "_next", b)
     )
 
 
@@ -81,7 +79,7 @@ def recall_flags(calls: DataFrame, hours: int = 24, recall: str = "documented",
                  bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
     """Repeat-call flags per call: ``(call_id, repeated_phone_24H, cause_recall_phone_24H)``.
 
-    ``calls`` holds one row per call id.  Two calls match when their ids differ
+    ``calls`` may repeat a call only as exact copies.  Two calls match when their ids differ
     and their numbers are equal (exact text); bounds are inclusive and times
     compare as elapsed microseconds.  ``repeated_phone_24H`` looks back
     ``[t - h, t]`` and ``cause_recall_phone_24H`` forward ``[t, t + h]``.  With
@@ -92,7 +90,7 @@ def recall_flags(calls: DataFrame, hours: int = 24, recall: str = "documented",
         raise ValueError("recall must be 'documented' or 'as_written'")
     h = hours * MICROS_PER_HOUR
     timed = _timed_calls(calls, phone, start, call_id, ignore_phones)
-    n = ordered_neighbours(timed, "_key", "_t", "_id", bucket_micros)
+    n = ordered_neighbours(timed, "_key", "_t", "_id", bucket_micros, deduplicate=True)
     t, pt, nt = F.col("_t"), F.col("prev_t"), F.col("next_t")
     back = F.coalesce((t - pt <= h) | (nt == t), F.lit(False))
     forward = F.coalesce((nt - t <= h) | (pt == t), F.lit(False))
@@ -106,7 +104,7 @@ def recall_flags(calls: DataFrame, hours: int = 24, recall: str = "documented",
     untimed = F.col(phone).isNull() | F.col(start).isNull()
     if ignore_phones:
         untimed = untimed | F.col(phone).isin(*ignore_phones)
-    rest = calls.where(untimed).select(
+    rest = calls.where(untimed).select(call_id).distinct().select(
         call_id,
         F.lit(0).cast("long").alias("repeated_phone_24H"),
         F.lit(0).cast("long").alias("cause_recall_phone_24H"),
@@ -123,7 +121,7 @@ def previous_in_sequence(calls: DataFrame, phone: str = "phone_number", start: s
     in seconds with microsecond precision, NULL for a number's first call.
     """
     timed = _timed_calls(calls, phone, start, call_id)
-    n = ordered_neighbours(timed, "_key", "_t", "_id", bucket_micros)
+    n = ordered_neighbours(timed, "_key", "_t", "_id", bucket_micros, deduplicate=True)
     return n.select(
         F.col("_id").alias(call_id),
         F.col("_key").alias(phone),
@@ -147,7 +145,7 @@ def chains(calls: DataFrame, hours: int = 24, phone: str = "phone_number",
     """
     h = hours * MICROS_PER_HOUR
     timed = _timed_calls(calls, phone, start, call_id)
-    n = ordered_neighbours(timed, "_key", "_t", "_id", bucket_micros)
+    n = ordered_neighbours(timed, "_key", "_t", "_id", bucket_micros, deduplicate=True)
     starts_chain = F.col("prev_t").isNull() | (F.col("_t") - F.col("prev_t") > h)
     n = n.withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_micros)).cast("long"))
     n = n.withColumn("_head", F.when(starts_chain, F.struct(F.col("_t").alias("t"), F.col("_id").alias("id"))))

@@ -361,8 +361,8 @@ def top_repeat_callers(spark: SparkSession, base: str, top: int = 100) -> DataFr
 
 
 def _with_flags(spark: SparkSession, base: str) -> DataFrame:
-    c = _calls(spark, base)
-    return c.join(recall_flags(c), "ivr_id", "inner")
+    raw = sources.read_table(spark, base, "ivr_calls", IVR_CALLS)
+    return distinct_calls(raw).join(recall_flags(raw), "ivr_id", "inner")
 
 
 def recall_rate_by_vdn(spark: SparkSession, base: str) -> DataFrame:
@@ -391,7 +391,7 @@ def recall_by_last_module(spark: SparkSession, base: str) -> DataFrame:
     c = distinct_calls(calls)
     last = distinct_modules(modules).groupBy("ivr_id").agg(
         F.max(F.struct("module_sequece", "module_name")).alias("_last"))
-    j = last.join(recall_flags(c), "ivr_id", "inner")
+    j = last.join(recall_flags(calls), "ivr_id", "inner")
     return j.groupBy(F.col("_last.module_name").alias("module_name")).agg(
         F.count(F.lit(1)).alias("calls"),
         F.count_if(F.col("cause_recall_phone_24H") == 1).alias("recall_calls"),
