@@ -398,6 +398,37 @@ def recall_by_last_module(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def ivr_result_by_vdn(spark: SparkSession, base: str) -> DataFrame:
+    """Outcome mix of each route: calls per (routing group, IVR result) and their share of the group.
+
+    Shows, for instance, how often each route ends in a transfer to an agent
+    rather than inside the menu.  The share divides by the group's calls,
+    taken from the small grouped table, not from a second pass over calls.
+    """
+    c = _calls(spark, base)
+    per = c.groupBy(vdn_group("vdn_label").alias("vdn_aggregation"), "ivr_result") \
+        .agg(F.count(F.lit(1)).alias("calls"))
+    totals = per.groupBy("vdn_aggregation").agg(F.sum("calls").alias("_group_calls"))
+    return per.join(totals, "vdn_aggregation").select(
+        "vdn_aggregation", "ivr_result", "calls",
+        (F.col("calls") / F.col("_group_calls")).alias("share"))
+
+
+def module_exit_points(spark: SparkSession, base: str) -> DataFrame:
+    """Where calls end: calls per (last module visited, IVR result).
+
+    The last module is the module row with the greatest sequence number of a
+    call that exists; calls without modules are counted under a NULL module.
+    """
+    calls, modules, _ = _ivr(spark, base)
+    c = distinct_calls(calls)
+    last = distinct_modules(modules, by_call=True).groupBy("ivr_id").agg(
+        F.max(F.struct("module_sequece", "module_name")).alias("_last"))
+    j = c.select("ivr_id", "ivr_result").join(last, "ivr_id", "left")
+    return j.groupBy(F.col("_last.module_name").alias("last_module"), "ivr_result") \
+        .agg(F.count(F.lit(1)).alias("calls"))
+
+
 def surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
     """Dense caller keys 1..N for the distinct calling numbers, in binary order."""
     c = sources.read_table(spark, base, "ivr_calls", IVR_CALLS)
@@ -621,3 +652,18 @@ FROM flags JOIN last USING (ivr_id) GROUP BY last.module_name"""
 SURROGATE_KEYS_SQL = """
 SELECT row_number() OVER (ORDER BY phone_number) AS caller_key, phone_number
 FROM (SELECT DISTINCT phone_number FROM ivr_calls WHERE phone_number IS NOT NULL)"""
+
+IVR_RESULT_BY_VDN_SQL = _W + """,
+per AS (SELECT """ + _VDN.format(c="vdn_label") + """ AS vdn_aggregation, ivr_result, count(*) AS calls
+        FROM c GROUP BY ALL)
+SELECT vdn_aggregation, ivr_result, calls,
+       calls / sum(calls) OVER (PARTITION BY vdn_aggregation) AS share
+FROM per"""
+
+MODULE_EXIT_POINTS_SQL = _W + """,
+last AS (SELECT ivr_id, module_name FROM (
+           SELECT ivr_id, module_name,
+                  row_number() OVER (PARTITION BY ivr_id ORDER BY module_sequece DESC) AS rn
+           FROM m) WHERE rn = 1)
+SELECT last.module_name AS last_module, c.ivr_result, count(*) AS calls
+FROM c LEFT JOIN last USING (ivr_id) GROUP BY ALL"""
