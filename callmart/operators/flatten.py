@@ -9,23 +9,32 @@ from callmart.functions import date_id
 from callmart.schemas import IVR_CALLS, IVR_MODULES, IVR_STEPS
 
 
-def distinct_calls(calls: DataFrame) -> DataFrame:
+def distinct_calls(calls: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per call id; rows sharing an id are copies of one call.
 
     Because repeats are exact copies, the exact distinct after hash-partitioning
     on the id gives one row per id.  It runs as a hash aggregate on the rows
     (no sort, no per-column ``first`` buffers), and the result stays
-    partitioned on the id for the joins and groupings that follow.
+    partitioned on the id for the joins and groupings that follow.  Pass the
+    ``columns`` a job needs (besides the id): the projection goes below the
+    distinct, so the scan reads only those columns.
     """
+    if columns is not None:
+        calls = calls.select("ivr_id", *[c for c in columns if c != "ivr_id"])
     return calls.repartition("ivr_id").distinct()
 
 
-def distinct_modules(modules: DataFrame, by_call: bool = False) -> DataFrame:
+def distinct_modules(modules: DataFrame, by_call: bool = False,
+                     columns: list[str] | None = None) -> DataFrame:
     """One row per (call id, module sequence); rows sharing it are copies.
 
     Partitioned on the call id with ``by_call`` (for a join on the call id),
-    else on the module key.
+    else on the module key.  ``columns`` limits the result (and the scan) to
+    the key and those columns.
     """
+    if columns is not None:
+        modules = modules.select("ivr_id", "module_sequece",
+                                 *[c for c in columns if c not in ("ivr_id", "module_sequece")])
     keys = ["ivr_id"] if by_call else ["ivr_id", "module_sequece"]
     return modules.repartition(*keys).distinct()
 

@@ -27,8 +27,9 @@ def _ivr(spark: SparkSession, base: str):
     return sources.read_ivr(spark, base)
 
 
-def _calls(spark: SparkSession, base: str) -> DataFrame:
-    return distinct_calls(sources.read_table(spark, base, "ivr_calls", IVR_CALLS))
+def _calls(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """Distinct calls with only the id and ``columns``."""
+    return distinct_calls(sources.read_table(spark, base, "ivr_calls", IVR_CALLS), list(columns))
 
 
 def _doc_known() -> F.Column:
@@ -39,7 +40,7 @@ def _doc_known() -> F.Column:
 
 def calls_by_day_and_vdn(spark: SparkSession, base: str) -> DataFrame:
     """Daily call volume per routing group (UTC start day; NULL starts form one group)."""
-    c = _calls(spark, base)
+    c = _calls(spark, base, "start_date", "vdn_label")
     return c.groupBy(date_id("start_date").alias("start_date_id"),
                      vdn_group("vdn_label").alias("vdn_aggregation")) \
         .agg(F.count(F.lit(1)).alias("calls"))
@@ -47,14 +48,14 @@ def calls_by_day_and_vdn(spark: SparkSession, base: str) -> DataFrame:
 
 def hourly_call_volume(spark: SparkSession, base: str) -> DataFrame:
     """Calls and mean duration by UTC hour of day."""
-    c = _calls(spark, base).where(F.col("start_date").isNotNull())
+    c = _calls(spark, base, "start_date", "total_duration").where(F.col("start_date").isNotNull())
     return c.groupBy(utc_hour("start_date").alias("start_hour")).agg(
         F.count(F.lit(1)).alias("calls"), F.avg("total_duration").alias("avg_duration"))
 
 
 def language_segment_mix(spark: SparkSession, base: str) -> DataFrame:
     """Calls and mean duration per menu language and customer segment."""
-    c = _calls(spark, base)
+    c = _calls(spark, base, "ivr_language", "customer_segment", "total_duration")
     return c.groupBy("ivr_language", "customer_segment").agg(
         F.count(F.lit(1)).alias("calls"), F.avg("total_duration").alias("avg_duration"))
 
@@ -62,7 +63,7 @@ def language_segment_mix(spark: SparkSession, base: str) -> DataFrame:
 def identification_rate_by_vdn(spark: SparkSession, base: str) -> DataFrame:
     """Per routing group: calls identified by document, by phone, by billing account, by any."""
     calls, modules, steps = _ivr(spark, base)
-    c = distinct_calls(calls)
+    c = distinct_calls(calls, ["vdn_label"])
     ind = call_indicators(modules, steps).select(
         "ivr_id", "document_type", "customer_phone", "billing_account_id")
     j = c.select("ivr_id", "vdn_label").join(ind, "ivr_id", "left")
@@ -80,7 +81,7 @@ def identification_rate_by_vdn(spark: SparkSession, base: str) -> DataFrame:
 def outage_calls_by_day(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC start day: calls, calls through the outage module, calls without modules."""
     calls, modules, _ = _ivr(spark, base)
-    c = distinct_calls(calls)
+    c = distinct_calls(calls, ["start_date"])
     flags = modules.groupBy("ivr_id").agg(
         F.max(F.coalesce((F.col("module_name") == OUTAGE_MODULE).cast("int"), F.lit(0))).alias("masiva_lg"))
     j = c.select("ivr_id", "start_date").join(flags, "ivr_id", "left")
@@ -125,7 +126,7 @@ def step_error_catalog(spark: SparkSession, base: str) -> DataFrame:
 
 def call_duration_percentiles(spark: SparkSession, base: str) -> DataFrame:
     """Exact nearest-rank median and 90th percentile of call duration per routing group."""
-    c = _calls(spark, base).select(
+    c = _calls(spark, base, "vdn_label", "total_duration").select(
         vdn_group("vdn_label").alias("vdn_aggregation"), "total_duration", "ivr_id")
     return nearest_rank_quantiles(c, "vdn_aggregation", "total_duration", "ivr_id",
                                   {"p50": 0.5, "p90": 0.9})
@@ -137,7 +138,7 @@ def approx_duration_quantiles(spark: SparkSession, base: str, accuracy: int = 10
     ``percentile_approx`` keeps a mergeable sketch per group, so a hot group
     costs no more than any other; its rank error is about ``1 / accuracy``.
     """
-    c = _calls(spark, base).where(F.col("total_duration").isNotNull())
+    c = _calls(spark, base, "vdn_label", "total_duration").where(F.col("total_duration").isNotNull())
     q = F.percentile_approx("total_duration", [0.5, 0.9], accuracy)
     return c.groupBy(vdn_group("vdn_label").alias("vdn_aggregation")).agg(
         F.count(F.lit(1)).alias("calls"), q.alias("_q")
@@ -178,14 +179,15 @@ def orphan_steps(spark: SparkSession, base: str) -> DataFrame:
 def calls_without_modules(spark: SparkSession, base: str) -> DataFrame:
     """Calls for which the module log holds no row."""
     calls, modules, _ = _ivr(spark, base)
-    return distinct_calls(calls).join(modules.select("ivr_id"), "ivr_id", "left_anti") \
+    return distinct_calls(calls, ["phone_number", "vdn_label", "start_date"]) \
+        .join(modules.select("ivr_id"), "ivr_id", "left_anti") \
         .select("ivr_id", "phone_number", "vdn_label", "start_date")
 
 
 def detail_grain_check(spark: SparkSession, base: str) -> DataFrame:
     """Detail rows against matched steps, childless modules and childless calls."""
     calls, modules, steps = _ivr(spark, base)
-    c = distinct_calls(calls)
+    c = distinct_calls(calls, [])
     m = distinct_modules(modules)
     s = distinct_steps(steps)
     detail_rows = build_detail(calls, modules, steps).select(F.lit("detail_rows").alias("k"))
@@ -202,7 +204,7 @@ def detail_grain_check(spark: SparkSession, base: str) -> DataFrame:
 
 def call_interval_audit(spark: SparkSession, base: str) -> DataFrame:
     """Calls with a missing or impossible start, end or duration, and the first issue found."""
-    c = _calls(spark, base)
+    c = _calls(spark, base, "start_date", "end_date", "total_duration")
     issue = (
         F.when(F.col("start_date").isNull(), "no_start")
         .when(F.col("end_date").isNull(), "no_end")
@@ -267,8 +269,8 @@ def module_path_frequency(spark: SparkSession, base: str) -> DataFrame:
     then paths are counted with map-side partial aggregation.
     """
     calls, modules, _ = _ivr(spark, base)
-    m = distinct_modules(modules, by_call=True).join(
-        distinct_calls(calls).select("ivr_id"), "ivr_id", "left_semi")
+    m = distinct_modules(modules, by_call=True, columns=["module_name"]).join(
+        distinct_calls(calls, []), "ivr_id", "left_semi")
     paths = m.groupBy("ivr_id").agg(
         F.sort_array(F.collect_list(F.struct("module_sequece", "module_name"))).alias("_mods"))
     return paths.groupBy(F.transform("_mods", lambda x: x["module_name"]).alias("module_path")) \
@@ -284,7 +286,7 @@ def _known_steps(calls: DataFrame, modules: DataFrame, steps: DataFrame) -> Data
 def calls_per_document(spark: SparkSession, base: str) -> DataFrame:
     """Per known identity document: calls showing it, first and last call start."""
     calls, modules, steps = _ivr(spark, base)
-    c = distinct_calls(calls)
+    c = distinct_calls(calls, ["start_date"])
     docs = matched_steps(c, modules, steps.where(_doc_known())) \
         .select("ivr_id", "document_type", "document_identification").distinct()
     j = docs.join(c.select("ivr_id", "start_date"), "ivr_id", "inner")
@@ -315,7 +317,7 @@ def identity_conflicts(spark: SparkSession, base: str) -> DataFrame:
 def billing_account_call_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per known billing account: calls showing it, their calling numbers and known documents."""
     calls, modules, steps = _ivr(spark, base)
-    c = distinct_calls(calls)
+    c = distinct_calls(calls, ["phone_number"])
     s = _known_steps(c, modules, steps)
     bills = s.where(is_known("billing_account_id")).select("ivr_id", "billing_account_id").distinct()
     docs = s.where(_doc_known()).select(
@@ -334,12 +336,12 @@ def billing_account_call_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def previous_call_gap(spark: SparkSession, base: str) -> DataFrame:
     """Each call's previous call from the same number and the gap in seconds."""
-    return previous_in_sequence(_calls(spark, base))
+    return previous_in_sequence(_calls(spark, base, "phone_number", "start_date"))
 
 
 def recall_chains(spark: SparkSession, base: str) -> DataFrame:
     """Chains of a number's calls, each starting within 24 hours of the one before."""
-    return chains(_calls(spark, base))
+    return chains(_calls(spark, base, "phone_number", "start_date"))
 
 
 def top_repeat_callers(spark: SparkSession, base: str, top: int = 100) -> DataFrame:
@@ -348,7 +350,7 @@ def top_repeat_callers(spark: SparkSession, base: str, top: int = 100) -> DataFr
     The limit is the feature here; Spark keeps a per-partition top-k before the
     final merge, so no partition is sorted whole.
     """
-    c = _calls(spark, base).where(F.col("phone_number").isNotNull())
+    c = _calls(spark, base, "phone_number", "start_date").where(F.col("phone_number").isNotNull())
     per = c.groupBy("phone_number").agg(
         F.count(F.lit(1)).alias("calls"),
         F.min("start_date").alias("first_start"),
@@ -362,7 +364,7 @@ def top_repeat_callers(spark: SparkSession, base: str, top: int = 100) -> DataFr
 
 def _with_flags(spark: SparkSession, base: str) -> DataFrame:
     raw = sources.read_table(spark, base, "ivr_calls", IVR_CALLS)
-    return distinct_calls(raw).join(recall_flags(raw), "ivr_id", "inner")
+    return distinct_calls(raw, ["vdn_label", "start_date"]).join(recall_flags(raw), "ivr_id", "inner")
 
 
 def recall_rate_by_vdn(spark: SparkSession, base: str) -> DataFrame:
@@ -388,8 +390,7 @@ def recall_rate_by_day(spark: SparkSession, base: str) -> DataFrame:
 def recall_by_last_module(spark: SparkSession, base: str) -> DataFrame:
     """Per name of the last module visited: calls and calls followed by a recall."""
     calls, modules, _ = _ivr(spark, base)
-    c = distinct_calls(calls)
-    last = distinct_modules(modules).groupBy("ivr_id").agg(
+    last = distinct_modules(modules, by_call=True, columns=["module_name"]).groupBy("ivr_id").agg(
         F.max(F.struct("module_sequece", "module_name")).alias("_last"))
     j = last.join(recall_flags(calls), "ivr_id", "inner")
     return j.groupBy(F.col("_last.module_name").alias("module_name")).agg(
@@ -405,7 +406,7 @@ def ivr_result_by_vdn(spark: SparkSession, base: str) -> DataFrame:
     rather than inside the menu.  The share divides by the group's calls,
     taken from the small grouped table, not from a second pass over calls.
     """
-    c = _calls(spark, base)
+    c = _calls(spark, base, "vdn_label", "ivr_result")
     per = c.groupBy(vdn_group("vdn_label").alias("vdn_aggregation"), "ivr_result") \
         .agg(F.count(F.lit(1)).alias("calls"))
     totals = per.groupBy("vdn_aggregation").agg(F.sum("calls").alias("_group_calls"))
@@ -421,8 +422,8 @@ def module_exit_points(spark: SparkSession, base: str) -> DataFrame:
     call that exists; calls without modules are counted under a NULL module.
     """
     calls, modules, _ = _ivr(spark, base)
-    c = distinct_calls(calls)
-    last = distinct_modules(modules, by_call=True).groupBy("ivr_id").agg(
+    c = distinct_calls(calls, ["ivr_result"])
+    last = distinct_modules(modules, by_call=True, columns=["module_name"]).groupBy("ivr_id").agg(
         F.max(F.struct("module_sequece", "module_name")).alias("_last"))
     j = c.select("ivr_id", "ivr_result").join(last, "ivr_id", "left")
     return j.groupBy(F.col("_last.module_name").alias("last_module"), "ivr_result") \
