@@ -1,13 +1,12 @@
 """Connected components of a node-key graph, by iterated minimum labels.
 
-Nodes are linked when they share a key.  The graph is kept bipartite (node,
-key) instead of expanding every key into all pairs of its nodes, so a key
-shared by a large share of the nodes costs one row per node, not a square.
-Each round takes the smallest label over each key, hands it back to the
-key's nodes, then lets every node jump to its label's label (pointer
-jumping), which shortens long chains.  Labels only decrease and always name a
-node of the same component, so at the fixpoint every node carries its
-component's smallest node id.
+Nodes are linked when they share a key.  A key is never expanded into all
+pairs of its nodes: it becomes a star whose centre is its smallest member, so
+a key shared by a large share of the nodes costs one arc per node, not a
+square.  Each round hands the smallest label along the arcs, then lets every
+node jump to its label's label (pointer jumping), which shortens long chains.
+Labels only decrease and always name a node of the same component, so at the
+fixpoint every node carries its component's smallest node id.
 """
 
 from __future__ import annotations
@@ -24,16 +23,29 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str,
                          key_cols: Sequence[str], label: str = "component") -> DataFrame:
     """``(node, label)`` for every node of ``nodes``; ``edges`` holds ``(node, *key_cols)``.
 
-    A node with no edge is its own component.  Runs until no label changes;
-    the number of rounds grows with the logarithm of the longest chain in
-    practice, and each round's state is checkpointed.
+    Every node named in ``edges`` must also be in ``nodes``.  A node with no
+    edge is its own component.  First each key becomes a star: every member
+    points at the key's smallest member (one aggregation, linear in the edges,
+    and a key held by a third of the nodes is combined map-side before it is
+    shuffled).  Then labels travel along the star arcs in both directions,
+    followed by a pointer jump, until no label changes; the number of rounds
+    grows with the logarithm of the longest chain in practice.  Each round's
+    labels are checkpointed, which cuts the lineage of the loop.
     """
     keys = list(key_cols)
-    e = reliable_checkpoint(edges.select(node, *keys).where(F.col(node).isNotNull()).distinct())
-    labels = reliable_checkpoint(nodes.select(node).distinct().select(node, F.col(node).alias("_l")))
+    e = edges.select(node, *keys).where(F.col(node).isNotNull())
+    anchors = e.groupBy(*keys).agg(F.min(node).alias("_d"))
+    star = reliable_checkpoint(
+        e.join(anchors, keys, "inner").where(F.col(node) != F.col("_d"))
+        .select(F.col(node).alias("_s"), "_d").distinct())
+    arcs = star.unionByName(star.select(F.col("_d").alias("_s"), F.col("_s").alias("_d")))
+    nearest = star.groupBy(F.col("_s").alias(node)).agg(F.min("_d").alias("_n"))
+    labels = reliable_checkpoint(
+        nodes.select(node).distinct().join(nearest, node, "left")
+        .select(node, F.least(F.col(node), F.coalesce("_n", F.col(node))).alias("_l")))
     while True:
-        key_min = e.join(labels, node, "inner").groupBy(*keys).agg(F.min("_l").alias("_kl"))
-        offered = e.join(key_min, keys, "inner").groupBy(node).agg(F.min("_kl").alias("_offer"))
+        offered = arcs.join(labels.select(F.col(node).alias("_s"), "_l"), "_s", "inner") \
+            .groupBy(F.col("_d").alias(node)).agg(F.min("_l").alias("_offer"))
         step = labels.join(offered, node, "left").select(
             node, F.col("_l").alias("_old"), F.least("_l", F.coalesce("_offer", "_l")).alias("_l"))
         parent = step.select(F.col(node).alias("_p"), F.col("_l").alias("_pl"))
