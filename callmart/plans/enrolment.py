@@ -151,6 +151,24 @@ def student_payment_totals(spark: SparkSession, base: str) -> DataFrame:
         F.sum("amount").cast("decimal(20,2)").alias("total_amount"))
 
 
+def enrolment_payment_status(spark: SparkSession, base: str) -> DataFrame:
+    """Per student enrolled in a bootcamp: bootcamps, valid payments, their total, and ``paid``.
+
+    Students with ``paid`` false are enrolled without any valid payment, the
+    list to follow up.  Students are grouped on their id (re-imported rows
+    count once) and joined to the per-student payment totals on the same key.
+    """
+    s = _tables(spark, base)["estudiantes"].where(F.col("id_bootcamp").isNotNull())
+    enrolled = s.groupBy("id_estudiante").agg(F.count_distinct("id_bootcamp").alias("bootcamps"))
+    j = enrolled.join(student_payment_totals(spark, base), "id_estudiante", "left")
+    return j.select(
+        "id_estudiante", "bootcamps",
+        F.coalesce("payments", F.lit(0).cast("long")).alias("payments"),
+        F.coalesce("total_amount", F.lit(0).cast("decimal(20,2)")).alias("total_amount"),
+        F.col("payments").isNotNull().alias("paid"),
+    )
+
+
 def payments_by_month_and_method(spark: SparkSession, base: str) -> DataFrame:
     """Valid payments with a valid date: count and exact amount per month and method."""
     p = _valid_payments(spark, base).withColumn("_d", fecha_value()).where(F.col("_d").isNotNull())
@@ -434,6 +452,15 @@ STUDENT_PAYMENT_TOTALS_SQL = "WITH" + _VALID_PAYMENTS_SQL + """
 SELECT id_estudiante, count(DISTINCT id_pago) AS payments, CAST(sum(amount) AS DECIMAL(20,2)) AS total_amount
 FROM v WHERE amount > 0 AND id_estudiante IS NOT NULL GROUP BY id_estudiante"""
 
+ENROLMENT_PAYMENT_STATUS_SQL = "WITH" + _VALID_PAYMENTS_SQL + """,
+tot AS (SELECT id_estudiante, count(DISTINCT id_pago) AS payments, CAST(sum(amount) AS DECIMAL(20,2)) AS total_amount
+        FROM v WHERE amount > 0 AND id_estudiante IS NOT NULL GROUP BY id_estudiante),
+enr AS (SELECT id_estudiante, count(DISTINCT id_bootcamp) AS bootcamps
+        FROM estudiantes WHERE id_bootcamp IS NOT NULL GROUP BY id_estudiante)
+SELECT id_estudiante, bootcamps, coalesce(payments, 0) AS payments,
+       coalesce(total_amount, CAST(0 AS DECIMAL(20,2))) AS total_amount, payments IS NOT NULL AS paid
+FROM enr LEFT JOIN tot USING (id_estudiante)"""
+
 PAYMENTS_BY_MONTH_AND_METHOD_SQL = "WITH" + _VALID_PAYMENTS_SQL + """
 SELECT strftime(d, '%Y-%m') AS pay_month, metodo_pago, count(DISTINCT id_pago) AS payments,
        CAST(sum(amount) AS DECIMAL(20,2)) AS total_amount

@@ -387,6 +387,23 @@ def recall_rate_by_day(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def outage_recall_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC start day: calls through the mass-outage module and how many were followed by a recall.
+
+    A caller who hears the outage announcement and calls again within 24
+    hours was not settled by it; the share shows how well the announcement
+    deflects calls.  The outage calls are a semi-join on the call id, so the
+    flags are computed once over all calls (a recall may come from any call).
+    """
+    _, modules, _ = _ivr(spark, base)
+    outage = modules.where(F.col("module_name") == OUTAGE_MODULE).select("ivr_id")
+    f = _with_flags(spark, base).join(outage, "ivr_id", "left_semi")
+    return f.groupBy(date_id("start_date").alias("start_date_id")).agg(
+        F.count(F.lit(1)).alias("outage_calls"),
+        F.count_if(F.col("cause_recall_phone_24H") == 1).alias("recalled_outage_calls"),
+    )
+
+
 def recall_by_last_module(spark: SparkSession, base: str) -> DataFrame:
     """Per name of the last module visited: calls and calls followed by a recall."""
     calls, modules, _ = _ivr(spark, base)
@@ -641,6 +658,12 @@ SELECT """ + _DATE_ID.format(ts="start_date") + """ AS start_date_id, count(*) A
        count(*) FILTER (WHERE cause_recall_phone_24H = 1) AS recall_calls
 FROM flags GROUP BY 1"""
 
+OUTAGE_RECALL_BY_DAY_SQL = _W + _FLAGS + """
+SELECT """ + _DATE_ID.format(ts="start_date") + """ AS start_date_id, count(*) AS outage_calls,
+       count(*) FILTER (WHERE cause_recall_phone_24H = 1) AS recalled_outage_calls
+FROM flags WHERE ivr_id IN (SELECT ivr_id FROM ivr_modules WHERE module_name = 'AVERIA_MASIVA')
+GROUP BY 1"""
+
 RECALL_BY_LAST_MODULE_SQL = _W + _FLAGS + """,
 last AS (SELECT ivr_id, module_name FROM (
            SELECT ivr_id, module_name,

@@ -47,6 +47,8 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
     (reports.source_profile, reports.SOURCE_PROFILE_SQL),
     (enrolment.check_audit, enrolment.CHECK_AUDIT_SQL),
     (enrolment.type_conformance, enrolment.TYPE_CONFORMANCE_SQL),
+    (enrolment.enrolment_payment_status, enrolment.ENROLMENT_PAYMENT_STATUS_SQL),
+    (reports.outage_recall_by_day, reports.OUTAGE_RECALL_BY_DAY_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_odd_tables(spark, odd, job, sql):
     """The copy of the tables with NULLs, repeated rows and repeated keys."""
