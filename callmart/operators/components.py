@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,11 +34,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str,
     labels are checkpointed, which cuts the lineage of the loop.
     """
     keys = list(key_cols)
-    e = edges.select(node, *keys).where(F.col(node).isNotNull())
+    # the edges are read twice (anchors, then the star); keep them rather than rebuild them
+    e = edges.select(node, *keys).where(F.col(node).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     anchors = e.groupBy(*keys).agg(F.min(node).alias("_d"))
     star = reliable_checkpoint(
         e.join(anchors, keys, "inner").where(F.col(node) != F.col("_d"))
         .select(F.col(node).alias("_s"), "_d").distinct())
+    e.unpersist()
     arcs = star.unionByName(star.select(F.col("_d").alias("_s"), F.col("_s").alias("_d")))
     nearest = star.groupBy(F.col("_s").alias(node)).agg(F.min("_d").alias("_n"))
     labels = reliable_checkpoint(
