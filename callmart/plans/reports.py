@@ -16,7 +16,9 @@ from callmart.functions import SENTINELS, date_id, epoch_micros, is_known, utc_h
 from callmart.operators.flatten import (
     build_detail, distinct_calls, distinct_modules, distinct_steps, matched_steps,
 )
-from callmart.operators.indicators import OUTAGE_MODULE, call_indicators
+from callmart.operators.indicators import (
+    LOOKUP_BY_DNI, LOOKUP_BY_PHONE, LOOKUP_OK, OUTAGE_MODULE, call_indicators,
+)
 from callmart.operators.neighbours import chains, previous_in_sequence, recall_flags
 from callmart.operators.ranking import dense_keys, nearest_rank_quantiles
 from callmart.plans.mart import _BACK, _DATE_ID, _DETAIL_SQL, _FORWARD, _KNOWN, _SOURCES_SQL, _VDN
@@ -404,6 +406,32 @@ def outage_recall_by_day(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+TRANSFERRED = "TRANSFERIDA"  # IVR result of a call handed over to an agent
+
+
+def lookup_failure_transfers(spark: SparkSession, base: str) -> DataFrame:
+    """Per customer-lookup step (by phone, by document): how failed lookups end.
+
+    Counts the calls that ran the lookup, those where it never returned
+    ``OK``, how many of those ended transferred to an agent, and the transfers
+    after a successful lookup for comparison.  A failed lookup leaves the menu
+    without the customer's data; the report shows which lookup sends callers
+    to agents.  Lookup names and results match exactly, as in the lookup flags.
+    """
+    calls, modules, steps = _ivr(spark, base)
+    c = distinct_calls(calls, ["ivr_result"])
+    look = steps.where(F.col("step_name").isin(LOOKUP_BY_PHONE, LOOKUP_BY_DNI))
+    per_call = matched_steps(c, modules, look).groupBy("ivr_id", "step_name").agg(
+        F.max(F.coalesce(F.col("step_result") == LOOKUP_OK, F.lit(False))).alias("_ok"))
+    transferred = F.coalesce(F.col("ivr_result") == TRANSFERRED, F.lit(False))
+    return per_call.join(c, "ivr_id", "inner").groupBy("step_name").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_if(~F.col("_ok")).alias("failed_calls"),
+        F.count_if(~F.col("_ok") & transferred).alias("failed_transferred"),
+        F.count_if(F.col("_ok") & transferred).alias("ok_transferred"),
+    )
+
+
 def recall_by_last_module(spark: SparkSession, base: str) -> DataFrame:
     """Per name of the last module visited: calls and calls followed by a recall."""
     calls, modules, _ = _ivr(spark, base)
@@ -664,6 +692,19 @@ SELECT """ + _DATE_ID.format(ts="start_date") + """ AS start_date_id, count(*) A
 FROM flags WHERE ivr_id IN (SELECT ivr_id FROM ivr_modules WHERE module_name = 'AVERIA_MASIVA')
 GROUP BY 1"""
 
+LOOKUP_FAILURE_TRANSFERS_SQL = _W + """,
+per AS (SELECT ivr_id, step_name, bool_or(coalesce(step_result = 'OK', false)) AS ok
+        FROM s
+        WHERE step_name IN ('CUSTOMERINFOBYPHONE.TX', 'CUSTOMERINFOBYDNI.TX')
+          AND EXISTS (SELECT 1 FROM m WHERE m.ivr_id = s.ivr_id AND m.module_sequece = s.module_sequece)
+          AND ivr_id IN (SELECT ivr_id FROM c)
+        GROUP BY ALL)
+SELECT step_name, count(*) AS calls, count(*) FILTER (WHERE NOT ok) AS failed_calls,
+       count(*) FILTER (WHERE NOT ok AND coalesce(ivr_result = 'TRANSFERIDA', false)) AS failed_transferred,
+       count(*) FILTER (WHERE ok AND coalesce(ivr_result = 'TRANSFERIDA', false)) AS ok_transferred
+FROM per JOIN (SELECT DISTINCT ivr_id, ivr_result FROM c) AS cr USING (ivr_id)
+GROUP BY step_name"""
+
 RECALL_BY_LAST_MODULE_SQL = _W + _FLAGS + """,
 last AS (SELECT ivr_id, module_name FROM (
            SELECT ivr_id, module_name,

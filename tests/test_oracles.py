@@ -49,6 +49,7 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
     (enrolment.type_conformance, enrolment.TYPE_CONFORMANCE_SQL),
     (enrolment.enrolment_payment_status, enrolment.ENROLMENT_PAYMENT_STATUS_SQL),
     (reports.outage_recall_by_day, reports.OUTAGE_RECALL_BY_DAY_SQL),
+    (reports.lookup_failure_transfers, reports.LOOKUP_FAILURE_TRANSFERS_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_odd_tables(spark, odd, job, sql):
     """The copy of the tables with NULLs, repeated rows and repeated keys."""
