@@ -34,3 +34,17 @@ def test_components_match_union_find(spark):
     ed = spark.createDataFrame(edges, "id long, a string, b string")
     got = {r[0]: r[1] for r in connected_components(nd, ed, "id", ["a", "b"]).collect()}
     assert got == exp
+
+
+def test_hot_key_and_isolated_nodes(spark):
+    # a third of the nodes share one key; the rest pair up; some nodes have no key at all
+    hot = [(n, "k", "hot") for n in range(1, 301)]
+    pairs = [(n, "p", str(n // 2)) for n in range(301, 901)]
+    nodes = list(range(1, 1001))
+    nd = spark.createDataFrame([(n,) for n in nodes], "id long")
+    ed = spark.createDataFrame(hot + pairs, "id long, a string, b string")
+    got = {r[0]: r[1] for r in connected_components(nd, ed, "id", ["a", "b"]).collect()}
+    exp = {n: 1 for n in range(1, 301)}
+    exp.update({n: n - (n % 2) if n > 301 else n for n in range(301, 901)})
+    exp.update({n: n for n in range(901, 1001)})
+    assert got == exp
