@@ -27,20 +27,31 @@ def step_indicators(steps: DataFrame, sentinels=SENTINELS) -> DataFrame:
     """One row per (call id, module sequence) of the steps with partial indicators.
 
     Minima and maxima ignore repeated rows, so the steps need no deduplication.
+    The lookup flags are integer maxima over every step, which Spark
+    aggregates by hashing.  The identity picks are string minima, which it
+    can only aggregate by sorting, so they are taken over the steps that carry
+    a known value (usually a small share) and joined back on the module key;
+    both sides are already partitioned on that key, so the join adds no
+    shuffle.
     """
     doc_known = is_known("document_type", sentinels) & is_known("document_identification", sentinels)
-    return steps.groupBy(*_KEY).agg(
-        F.min(F.when(doc_known, F.struct(
-            F.col("document_type").alias("document_type"),
-            F.col("document_identification").alias("document_identification"),
-        ))).alias("_doc"),
-        F.min(F.when(is_known("customer_phone", sentinels), F.col("customer_phone"))).alias("_phone"),
-        F.min(F.when(is_known("billing_account_id", sentinels), F.col("billing_account_id"))).alias("_bill"),
+    phone_known = is_known("customer_phone", sentinels)
+    bill_known = is_known("billing_account_id", sentinels)
+    flags = steps.groupBy(*_KEY).agg(
         F.max(((F.col("step_name") == LOOKUP_BY_PHONE) & (F.col("step_result") == LOOKUP_OK))
               .cast("int")).alias("_by_phone"),
         F.max(((F.col("step_name") == LOOKUP_BY_DNI) & (F.col("step_result") == LOOKUP_OK))
               .cast("int")).alias("_by_dni"),
     )
+    picks = steps.where(doc_known | phone_known | bill_known).groupBy(*_KEY).agg(
+        F.min(F.when(doc_known, F.struct(
+            F.col("document_type").alias("document_type"),
+            F.col("document_identification").alias("document_identification"),
+        ))).alias("_doc"),
+        F.min(F.when(phone_known, F.col("customer_phone"))).alias("_phone"),
+        F.min(F.when(bill_known, F.col("billing_account_id"))).alias("_bill"),
+    )
+    return flags.join(picks, _KEY, "left").select(*_KEY, "_doc", "_phone", "_bill", "_by_phone", "_by_dni")
 
 
 def module_indicators(modules: DataFrame) -> DataFrame:
