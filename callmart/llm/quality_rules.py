@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callmart.llm.storage import stored, with_row_id
+from callmart.llm.storage import keeping_columns, stored, with_row_id
 from callmart.llm.words import BASE, chunks, gram_hashes, mix, range_hashes, span_hashes, utf8, word_spans
 
 MIN_WORDS = 50
@@ -165,14 +165,16 @@ def judge_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def clean_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
     """The kept rows of ``docs``, all columns, with boilerplate lines taken out of the text."""
-    rows = with_row_id(docs, id_col)
-    verdicts, removed = _judge(rows, text_col, host_col)
-    gone = removed.groupBy("_id").agg(F.collect_list("line").alias("_gone"))
-    kept = rows.join(verdicts.where("kept").select("_id"), "_id").join(gone, "_id", "left")
-    touched = (kept.where(F.col("_gone").isNotNull()).select("_id", F.col(text_col).alias("_text"), "_gone")
-               .mapInArrow(_without, "_id long, _text string"))
-    return (kept.join(touched, "_id", "left").withColumn(text_col, F.coalesce("_text", F.col(text_col)))
-            .select(docs.columns))
+    def change(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
+        rows = with_row_id(docs, id_col)
+        verdicts, removed = _judge(rows, text_col, host_col)
+        gone = removed.groupBy("_id").agg(F.collect_list("line").alias("_gone"))
+        kept = rows.join(verdicts.where("kept").select("_id"), "_id").join(gone, "_id", "left")
+        touched = (kept.where(F.col("_gone").isNotNull()).select("_id", F.col(text_col).alias("_text"), "_gone")
+                   .mapInArrow(_without, "_id long, _text string"))
+        return kept.join(touched, "_id", "left").withColumn(text_col, F.coalesce("_text", F.col(text_col)))
+
+    return keeping_columns(docs, change, id_col, text_col, host_col)
 
 
 def text_quality(spark, folder: str) -> DataFrame:

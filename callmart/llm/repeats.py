@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callmart.llm.storage import stored, with_row_id
+from callmart.llm.storage import keeping_columns, stored, with_row_id
 from callmart.llm.words import BASE, BASE_INVERSE, BYTE_KEY, chunks, mix, powers, range_hashes, utf8
 
 LENGTH = 100
@@ -263,9 +263,12 @@ def _whole_characters(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def without_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs``, all rows and columns, with repeated passages taken out of the text."""
-    cut = remove_repeats(docs, length, id_col, text_col).drop("n_bytes", "n_removed", "n_spans")
-    schema = cut.drop("kept").schema.add("kept", "string")
-    return cut.mapInArrow(_whole_characters, schema).withColumnRenamed("kept", text_col).select(docs.columns)
+    def change(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
+        cut = remove_repeats(rows, length, id_col, text_col).drop("n_bytes", "n_removed", "n_spans")
+        schema = cut.drop("kept").schema.add("kept", "string")
+        return cut.mapInArrow(_whole_characters, schema).withColumnRenamed("kept", text_col)
+
+    return keeping_columns(docs, change, id_col, text_col)
 
 
 def repeated_passages(spark, folder: str) -> DataFrame:

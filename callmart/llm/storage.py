@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +27,20 @@ def with_row_id(docs: DataFrame, id_col: str, name: str = "_id") -> DataFrame:
 
     Usually that is the column itself.  Where it holds NULLs or repeats, rows
     are numbered by it (NULLs first, ties by the other columns), so that equal
-    or unnamed rows stay apart.
+    or unnamed rows stay apart.  A column already called ``name`` is replaced.
     """
     n, distinct = docs.agg(F.count(F.lit(1)), F.count_distinct(F.col(id_col))).first()
     if n == distinct:
         return docs.withColumn(name, F.col(id_col).cast("long"))
     plain = [c for c, kind in docs.dtypes if c != id_col and not kind.startswith(("map", "variant"))]
     return sequence_numbers(docs, [id_col, *plain], name)
+
+
+def keeping_columns(docs: DataFrame, change: Callable[..., DataFrame], *columns: str) -> DataFrame:
+    """``change(docs, *columns)`` with the columns of ``docs``, whatever they are called.
+
+    Inside, columns have plain numbered names, so none clashes with those an
+    operator adds for itself.
+    """
+    names = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    return change(docs.toDF(*names.values()), *(names[c] for c in columns)).select(*names.values()).toDF(*docs.columns)

@@ -32,7 +32,7 @@ from callmart.session import scratch_path
 
 MAGIC = b"TOKS0001"
 DICTIONARY_BYTES = 32_768
-TRAINING_TEXTS = 1_000  # short documents that the dictionary is trained on; it affects sizes only
+TRAINING_TEXTS = 1_000  # about so many short documents train the dictionary, which affects sizes only
 TRAINING_CHARS = 4_000
 
 _INDEX = np.dtype([("doc", "<i8"), ("offset", "<i8"), ("tokens", "<i8")])
@@ -161,8 +161,9 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_ids: tuple[in
     encoder = text_encoder(path)
     width = 2 if encoder.library.get_vocab_size() <= 1 << 16 and max(end_ids, default=0) < 1 << 16 else 4
     rows = with_row_id(docs, id_col).select("_id", F.col(text_col).alias("_text"))
-    sample = (rows.where(F.length("_text").between(1, TRAINING_CHARS)).orderBy(F.xxhash64("_id"), "_id")
-              .limit(TRAINING_TEXTS).select("_text").collect())
+    share = min(1.0, TRAINING_TEXTS / max(1, rows.count()))
+    sample = (rows.where(F.length("_text").between(1, TRAINING_CHARS)).select("_text").sample(share, seed=1)
+              .limit(2 * TRAINING_TEXTS).collect())
     dictionary = train_dictionary([_narrow(encoder.encode(r[0]) + pack(end_ids), width) for r in sample])
     system, inner = open_folder(folder)
     system.create_dir(inner, recursive=True)
