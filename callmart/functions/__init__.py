@@ -39,9 +39,14 @@ def epoch_micros(ts: str | Column) -> Column:
     return F.unix_micros(_c(ts).cast("timestamp"))
 
 
+def _whole(micros: Column, unit: int) -> Column:
+    """Whole units since the epoch, rounded down, in integers: a double would round the last microseconds up."""
+    return F.call_function("div", micros - F.pmod(micros, F.lit(unit)), F.lit(unit))
+
+
 def utc_date(ts: str | Column) -> Column:
     """The UTC calendar date of an instant, whatever the session time zone."""
-    days = F.floor(epoch_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int")
+    days = _whole(epoch_micros(ts), MICROS_PER_DAY).cast("int")
     return F.date_from_unix_date(days)
 
 
@@ -53,7 +58,7 @@ def date_id(ts: str | Column) -> Column:
 
 def utc_hour(ts: str | Column) -> Column:
     """UTC hour of day (0 to 23) of an instant."""
-    return F.pmod(F.floor(epoch_micros(ts) / F.lit(MICROS_PER_HOUR)), F.lit(24)).cast("int")
+    return F.pmod(_whole(epoch_micros(ts), MICROS_PER_HOUR), F.lit(24)).cast("int")
 
 
 def is_known(col: str | Column, sentinels: Sequence[str] = SENTINELS) -> Column:
@@ -104,11 +109,6 @@ def id_string(col: str | Column, floating: bool = False) -> Column:
     return c.cast("decimal(38,0)").cast("string") if floating else c.cast("string")
 
 
-def to_int64(col: str | Column) -> Column:
-    """Text, integer or double to bigint; doubles are rounded half away from zero."""
-    return round_to_long(col)
-
-
 def clean_integ(col: str | Column) -> Column:
     """Replace a missing integer by the sentinel -999999; other values pass unchanged."""
     return F.coalesce(_c(col).cast("long"), F.lit(MISSING_INT).cast("long"))
@@ -149,7 +149,7 @@ def conform_decimal(col: str | Column, precision: int = 10, scale: int = 2) -> C
     unit = F.lit(10 ** -scale).cast(f"decimal(38,{scale})")
     truncated = text.try_cast(f"decimal(38,{scale})")
     round_up = F.substring(frac, scale + 1, 1) >= F.lit("5")
-    magnitude = F.when(round_up, truncated + unit).otherwise(truncated)
+    magnitude = F.when(round_up, F.try_add(truncated, unit)).otherwise(truncated)
     value = F.when(sign == "-", -magnitude).otherwise(magnitude)
     limit = F.lit(10 ** (precision - scale)).cast(f"decimal(38,{scale})") - unit
     fits = s.rlike(pattern) & (F.abs(value) <= limit)

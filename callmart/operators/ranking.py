@@ -60,14 +60,10 @@ def nearest_rank_quantiles(df: DataFrame, group: str, value: str, tiebreak: str,
     rows = df.where(F.col(value).isNotNull()).select(group, value, tiebreak)
     ranked = sequence_numbers(rows, [group, value, tiebreak], "_pos")
     stats = ranked.groupBy(group).agg(F.min("_pos").alias("_base"), F.count(F.lit(1)).alias("calls"))
-    targets = stats.select(
-        group, "calls", "_base",
-        *[F.ceil(F.lit(q) * F.col("calls")).cast("long").alias(f"_k_{name}") for name, q in quantiles.items()],
-    )
-    # One row per group: small, joined back to the ranked rows.
-    hits = ranked.join(targets, group, "inner").withColumn("_rank", F.col("_pos") - F.col("_base") + 1)
-    aggs = [F.max(F.when(F.col("_rank") == F.col(f"_k_{name}"), F.col(value))).alias(name)
-            for name in quantiles]
-    picked = hits.where(F.col("_rank").isin(*[F.col(f"_k_{n}") for n in quantiles])) \
-        .groupBy(group).agg(*aggs)
-    return targets.select(group, "calls").join(picked, group, "left")
+    # The wanted places in the overall order: positions are unique, so no group is gathered in one task.
+    places = [F.struct(F.lit(name).alias("_name"), (F.col("_base") - 1 + F.ceil(F.lit(q) * F.col("calls"))).cast("long").alias("_pos"))
+              for name, q in quantiles.items()]
+    wanted = stats.select(F.col(group).alias("_group"), "calls", F.explode(F.array(*places)).alias("_at")) \
+        .select("_group", "calls", "_at.*")
+    return wanted.join(ranked.select("_pos", value), "_pos").groupBy(F.col("_group").alias(group), "calls").agg(
+        *[F.max(F.when(F.col("_name") == name, F.col(value))).alias(name) for name in quantiles])

@@ -388,7 +388,8 @@ def validated_load(spark: SparkSession, tables: dict[str, DataFrame], prefix: st
 
 def enrolment_validated_load(spark: SparkSession, base: str) -> DataFrame:
     """Load the seven enrolment tables under their declared constraints; returns the report."""
-    return validated_load(spark, _tables(spark, base))
+    # courses are read with the columns their file has, so that an omitted one gets its default
+    return validated_load(spark, _tables(spark, base) | {"cursos": column_default(spark, base)})
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -168,14 +168,14 @@ def ivr_calls_key_audit(spark: SparkSession, base: str) -> DataFrame:
 def orphan_modules(spark: SparkSession, base: str) -> DataFrame:
     """Distinct module rows whose call id has no call."""
     calls, modules, _ = _ivr(spark, base)
-    return distinct_modules(modules).join(calls.select("ivr_id"), "ivr_id", "left_anti")
+    return distinct_modules(modules, by_call=True).join(calls.select("ivr_id"), "ivr_id", "left_anti")
 
 
 def orphan_steps(spark: SparkSession, base: str) -> DataFrame:
     """Distinct step rows whose (call id, module sequence) names no module row."""
     _, modules, steps = _ivr(spark, base)
     keys = modules.select("ivr_id", "module_sequece")
-    return distinct_steps(steps).join(keys, ["ivr_id", "module_sequece"], "left_anti")
+    return distinct_steps(steps, by_module=True).join(keys, ["ivr_id", "module_sequece"], "left_anti")
 
 
 def calls_without_modules(spark: SparkSession, base: str) -> DataFrame:
@@ -242,8 +242,13 @@ def source_profile(spark: SparkSession, base: str) -> DataFrame:
             F.count("value").alias("distinct_values"),
         ).select(F.lit(name).alias("table_name"), "*")
         out = prof if out is None else out.unionByName(prof)
-    return out.select(*[F.col(c).cast("long") if c not in ("table_name", "column_name") else F.col(c)
-                        for c in out.columns])
+    # a log without rows still has its columns
+    listed = spark.createDataFrame(
+        [(name, f.name) for name, df in (("ivr_calls", calls), ("ivr_modules", modules), ("ivr_steps", steps))
+         for f in df.schema.fields if f.dataType.simpleString() == "string"], "table_name string, column_name string")
+    keys = ["table_name", "column_name"]
+    return listed.join(out, keys, "left").select(
+        *keys, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in out.columns if c not in keys])
 
 
 def duplicate_rows_report(spark: SparkSession, base: str) -> DataFrame:
@@ -389,6 +394,19 @@ def recall_rate_by_day(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def recall_rate_by_segment(spark: SparkSession, base: str) -> DataFrame:
+    """Per customer segment and menu language: calls and calls followed by a recall within 24 hours.
+
+    Shows which customers the menu serves worst.  Segments and languages count
+    as stored, NULL included.
+    """
+    calls, _, _ = _ivr(spark, base)
+    groups = distinct_calls(calls, ["customer_segment", "ivr_language"])
+    flags = recall_flags(calls).select("ivr_id", "cause_recall_phone_24H")
+    return groups.join(flags, "ivr_id", "left").groupBy("customer_segment", "ivr_language").agg(
+        F.count(F.lit(1)).alias("calls"), F.count_if(F.col("cause_recall_phone_24H") == 1).alias("recall_calls"))
+
+
 def outage_recall_by_day(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC start day: calls through the mass-outage module and how many were followed by a recall.
 
@@ -517,12 +535,12 @@ SELECT """ + _VDN.format(c="vdn_label") + """ AS vdn_aggregation, count(*) AS ca
 FROM per_call GROUP BY 1"""
 
 OUTAGE_CALLS_BY_DAY_SQL = _W + """,
-masive AS (SELECT ivr_id, max(CASE WHEN module_name = 'AVERIA_MASIVA' THEN 1 ELSE 0 END) AS masiva_lg
+outage AS (SELECT ivr_id, max(CASE WHEN module_name = 'AVERIA_MASIVA' THEN 1 ELSE 0 END) AS masiva_lg
            FROM ivr_modules GROUP BY ivr_id)
 SELECT """ + _DATE_ID.format(ts="c.start_date") + """ AS start_date_id, count(*) AS calls,
        count(*) FILTER (WHERE masiva_lg = 1) AS outage_calls,
        count(*) FILTER (WHERE masiva_lg IS NULL) AS no_module_calls
-FROM c LEFT JOIN masive USING (ivr_id) GROUP BY 1"""
+FROM c LEFT JOIN outage USING (ivr_id) GROUP BY 1"""
 
 MODULE_VISIT_STATS_SQL = _W + """
 SELECT module_name, count(*) AS visits, count(DISTINCT ivr_id) AS calls,

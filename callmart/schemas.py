@@ -55,11 +55,6 @@ IVR_STEPS = _struct(
 IVR_SOURCES = {"ivr_calls": IVR_CALLS, "ivr_modules": IVR_MODULES, "ivr_steps": IVR_STEPS}
 
 # Natural keys of the sources: rows equal on these columns are copies of one record.
-IVR_SOURCE_KEYS = {
-    "ivr_calls": ["ivr_id"],
-    "ivr_modules": ["ivr_id", "module_sequece"],
-    "ivr_steps": None,
-}
 
 # ---------------------------------------------------------------- IVR outputs
 IVR_DETAIL = _struct(
@@ -237,5 +232,3 @@ TYPED_COLUMNS = {"pagos": {"monto": "decimal(10,2)", "fecha_pago": "date"}}
 
 # Column defaults applied when a load omits the column.
 DEFAULTS = {"cursos": {"requiere_entrega": False}}
-
-ENROLMENT_TABLES = list(PRIMARY_KEYS)

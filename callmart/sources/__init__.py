@@ -7,7 +7,8 @@ is the cluster's warehouse; overwrites replace the whole table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,9 @@ def load(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
     ``fmt`` is ``parquet`` or ``csv``.  CSV files need a header line; their
     timestamps are read as UTC instants in ISO form, and text is kept byte for
-    byte (no trimming).
+    byte (no trimming); quoted text may hold line breaks and doubled quotes, so
+    a file is read by one task: deliver large logs in many files.  A malformed
+    row fails the load.
     """
     reader = spark.read
     if schema is not None:
@@ -35,7 +38,10 @@ def load(spark: SparkSession, path: str, schema: T.StructType | None = None,
     if fmt == "csv":
         reader = (
             reader.option("header", "true")
-            .option("mode", "PERMISSIVE")
+            .option("mode", "FAILFAST")
+            .option("enforceSchema", "false")
+            .option("multiLine", "true")
+            .option("escape", '"')
             .option("nullValue", "\u0000")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
@@ -70,16 +76,6 @@ def read_enrolment(spark: SparkSession, base: str) -> dict[str, DataFrame]:
             for name, schema in schemas.ENROLMENT_RAW.items()}
 
 
-def distinct_rows(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-    """Drop exact repeated rows.
-
-    When ``key`` is given, the caller guarantees that rows equal on the key are
-    copies, so deduplication hashes only the key; the result is then already
-    partitioned on the key for later joins and groupings.
-    """
-    return df.dropDuplicates(list(key)) if key else df.distinct()
-
-
 # ---------------------------------------------------------------- table maintenance
 
 def create_table(spark: SparkSession, name: str, schema: T.StructType,
@@ -104,6 +100,23 @@ def write_table(df: DataFrame, name: str, partition_by: Sequence[str] | None = N
     return df.sparkSession.table(name)
 
 
+def publish_table(df: DataFrame, name: str, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Write ``df`` to a folder of its own, check it there, then point table ``name`` at it.
+
+    If ``check`` raises, the table keeps its old contents.  The returned frame
+    reads the new folder, so it stays good when the table is published again.
+    """
+    spark = df.sparkSession
+    path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_published/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    written = spark.read.schema(df.schema).parquet(path)
+    if check:
+        check(written)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
+    return written
+
+
 def append_by_name(df: DataFrame, name: str, columns: Sequence[str] | None = None) -> None:
     """Append rows into the listed columns of an existing table; others get NULL."""
     spark = df.sparkSession

@@ -18,8 +18,6 @@ CASES = [
     (mart.repeated_phone_24h, mart.REPEATED_PHONE_24H_SQL),
     (mart.repeated_phone_24h_as_written, mart.REPEATED_PHONE_24H_AS_WRITTEN_SQL),
     (mart.cause_recall_phone_24h, mart.CAUSE_RECALL_PHONE_24H_SQL),
-    (mart.ivr_summary, mart.SUMMARY_SQL),
-    (mart.ivr_summary_as_written, mart.SUMMARY_AS_WRITTEN_SQL),
     (mart.summary_grain_check, mart.SUMMARY_GRAIN_SQL),
     (mart.sentinel_count, mart.SENTINEL_COUNT_SQL),
     (mart.date_ids, mart.DATE_IDS_SQL),
@@ -41,7 +39,6 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
 
 
 @pytest.mark.parametrize("job,sql", [
-    (mart.ivr_summary, mart.SUMMARY_SQL),
     (reports.previous_call_gap, reports.PREVIOUS_CALL_GAP_SQL),
     (reports.module_path_frequency, reports.MODULE_PATH_FREQUENCY_SQL),
     (reports.source_profile, reports.SOURCE_PROFILE_SQL),

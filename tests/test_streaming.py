@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from callmart import sources, streaming
 from callmart.plans import mart
 from compare import assert_same
+from summary import expected_summary, summary_rows
 
 LOGS = ("ivr_calls", "ivr_modules", "ivr_steps")
 
@@ -31,8 +32,8 @@ def _run(spark, output, root, work):
     q.awaitTermination()
 
 
-@pytest.mark.parametrize("output,sql", [("detail", mart.DETAIL_SQL), ("summary", mart.SUMMARY_SQL)])
-def test_late_children_and_restart(spark, sf0001, tmp_path, output, sql):
+@pytest.mark.parametrize("output", ["detail", "summary"])
+def test_late_children_and_restart(spark, sf0001, tmp_path, output):
     calls, modules, steps = sources.read_ivr(spark, sf0001)
     parts = {"ivr_calls": _chunks(calls, 4, 1), "ivr_modules": _chunks(modules, 3, 2),
              "ivr_steps": _chunks(steps, 3, 3)}
@@ -47,7 +48,10 @@ def test_late_children_and_restart(spark, sf0001, tmp_path, output, sql):
     _deliver(parts["ivr_calls"], root, "ivr_calls", 2, 4)
     parts["ivr_calls"][0].coalesce(1).write.parquet(os.path.join(root, "ivr_calls", "again00"))
     _run(spark, output, root, work)
-    assert_same(streaming.read_output(spark, work), sf0001, sql)
+    if output == "detail":
+        assert_same(streaming.read_output(spark, work), sf0001, mart.DETAIL_SQL)
+    else:
+        assert summary_rows(streaming.read_output(spark, work)) == expected_summary(sf0001)
 
 
 @pytest.mark.parametrize("output,sql", [
