@@ -19,14 +19,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callmart.llm.tokens import KEPT_PIECES, byte_letters, no_cycle_search, pack, tokenizer_path
+from callmart.llm.tokens import byte_letters, no_cycle_search, pack, tokenizer_path
 
 # The split of byte-level vocabularies: English contractions, then letters, digits or other signs with the space
 # before them, then white space.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NO_RANK = 1 << 40
-BATCH_CHARS = 16_000_000  # text whose new words are encoded together
+KEPT_PIECES = 500_000  # pieces remembered by a worker before it starts afresh
+BATCH_CHARS = 5_000_000  # text whose new words are encoded together
 
 
 class PairIndexBpe:
