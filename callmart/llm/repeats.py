@@ -172,8 +172,8 @@ def _compare(length: int):
     return run
 
 
-def _cut(length: int):
-    """Texts without the bytes covered by repeated strings."""
+def _cut(length: int, as_text: bool):
+    """Texts without the bytes covered by repeated strings; ``as_text`` drops pieces of characters that were cut through."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raw, at = utf8(batch["_text"])
@@ -193,10 +193,11 @@ def _cut(length: int):
                     removed.append(0)
                     spans.append(0)
                     kept.append(text.tobytes())
+            out = pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
             rest = [batch[c] for c in batch.schema.names if c not in ("_text", "_runs")]
             yield pa.RecordBatch.from_arrays(
                 [*rest, pa.array(np.diff(at)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
-                 pa.array(kept, pa.binary())],
+                 out],
                 [c for c in batch.schema.names if c not in ("_text", "_runs")]
                 + ["n_bytes", "n_removed", "n_spans", "kept"])
     return run
@@ -235,11 +236,13 @@ def repeated_runs(rows: DataFrame, length: int = LENGTH) -> DataFrame:
             .unionByName(across.select("_id", "start", "starts")))
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text",
+                   as_text: bool = False) -> DataFrame:
     """All columns of ``docs`` but the text, with ``n_bytes, n_removed, n_spans`` and ``kept`` (binary).
 
     ``kept`` is the text in UTF-8 without the removed bytes, so it may begin
-    or end inside a character.  NULL texts are empty.  Rows whose id is NULL
+    or end inside a character; with ``as_text`` it is a string without such
+    pieces.  NULL texts are empty.  Rows whose id is NULL
     or repeated count as separate documents in the order of their contents,
     so of two equal rows the second loses what the first has.
     """
@@ -249,24 +252,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
             .agg(F.collect_list(F.struct("start", "starts")).alias("_runs")))
     joined = (rows.withColumn("_text", F.col(text_col)).drop(text_col).join(runs, "_id", "left").drop("_id"))
     schema = joined.drop("_text", "_runs").schema
-    for name, kind in (("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long"), ("kept", "binary")):
+    for name, kind in (("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long"), ("kept", "string" if as_text else "binary")):
         schema = schema.add(name, kind)
-    return joined.mapInArrow(_cut(length), schema)
-
-
-def _whole_characters(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``kept`` as text, without the pieces of characters that a cut went through."""
-    for batch in batches:
-        text = pa.array([k.as_py().decode("utf-8", "ignore") for k in batch["kept"]], pa.string())
-        yield batch.set_column(batch.schema.get_field_index("kept"), "kept", text)
+    return joined.mapInArrow(_cut(length, as_text), schema)
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs``, all rows and columns, with repeated passages taken out of the text."""
     def change(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
-        cut = remove_repeats(rows, length, id_col, text_col).drop("n_bytes", "n_removed", "n_spans")
-        schema = cut.drop("kept").schema.add("kept", "string")
-        return cut.mapInArrow(_whole_characters, schema).withColumnRenamed("kept", text_col)
+        return remove_repeats(rows, length, id_col, text_col, as_text=True).withColumnRenamed("kept", text_col)
 
     return keeping_columns(docs, change, id_col, text_col)
 

@@ -20,7 +20,7 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-KEPT_PIECES = 1_000_000  # distinct pieces remembered by a worker before it starts afresh (about 200 MB)
+KEPT_PIECES = 400_000  # distinct pieces remembered by a worker before it starts afresh (about 80 MB)
 
 
 def tokenizer_path(name: str) -> str:

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 4 << 20  # text bytes handled at once; bounds the temporary arrays (about 50 bytes per text byte)
+CHUNK_BYTES = 2 << 20  # text bytes handled at once; bounds the temporary arrays (about 50 bytes per text byte)
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
