@@ -30,17 +30,6 @@ class SummaryUpserter:
         """Upsert one delivery; returns the UTC days (YYYYMMDD, -1 for no start) rewritten."""
         return apply_batch(self.state, "summary", calls, modules, steps, f"{self.work}/output")
 
-    def apply_pending(self, deliveries: list[tuple[DataFrame, DataFrame, DataFrame]]) -> list[int]:
-        """Upsert every delivery that arrived since the last run, in one pass.
-
-        Equivalent to applying them one by one in any order, because applying
-        rows is idempotent and the output only depends on the stored rows.
-        """
-        calls, modules, steps = deliveries[0]
-        for c, m, s in deliveries[1:]:
-            calls, modules, steps = calls.unionByName(c), modules.unionByName(m), steps.unionByName(s)
-        return self.apply(calls, modules, steps)
-
     def table(self) -> DataFrame:
         """The maintained summary: one row per call, the 20 summary columns."""
         return read_output(self.spark, self.work)

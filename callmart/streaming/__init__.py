@@ -8,16 +8,20 @@ disappears when its first module arrives; an earlier call's recall flag turns
 on when a later call arrives).  So each job is one streaming query whose
 ``foreachBatch``:
 
-1. appends the batch's new distinct rows to state tables in shared storage -
-   calls partitioned by UTC start day, modules and steps by a hash bucket of
-   the call id, plus a call-id -> day index - subtracting rows already stored,
-   so a replayed batch adds nothing;
-2. finds the start days the batch can change (days of its calls, the days
-   either side of them for the 24-hour flags, days of calls that received
-   modules or steps);
-3. recomputes the output for those days only, from the state, with the same
-   builders as the batch jobs, and replaces just those day partitions of the
-   output (dynamic partition overwrite).
+1. appends the batch's new distinct rows to state tables in shared storage,
+   all partitioned by the UTC start day of the call they belong to, subtracting
+   rows already stored, so a replayed batch adds nothing; modules and steps
+   whose call is still unknown wait in tables of their own until it arrives;
+2. takes the start days the batch can change (days of its calls and of the
+   calls that received modules or steps, and for the 24-hour flags the days
+   either side of them);
+3. recomputes the output for those days only, from those days of the state,
+   with the same builders as the batch jobs, and replaces just those day
+   partitions of the output (dynamic partition overwrite).
+
+So a batch costs what its days hold, however long the history is.  Only
+modules or steps whose call is not in their own batch need more: one scan of
+the stored call ids to find the day.
 
 Replaying a batch after a failure repeats steps 1 to 3 with the same result,
 so the output is exactly-once; restarting from the checkpoint resumes after
@@ -26,6 +30,7 @@ the last committed batch.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,15 +39,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from callmart.functions import date_id
-from callmart.operators.flatten import build_detail
+from callmart.operators.flatten import build_detail, distinct_calls
 from callmart.operators.indicators import OUTAGE_MODULE
 from callmart.operators.neighbours import recall_flags
 from callmart.plans.mart import build_summary
 from callmart.schemas import IVR_CALLS, IVR_MODULES, IVR_STEPS
-from callmart.session import scratch_path
+from callmart.session import reliable_checkpoint, scratch_path
 
 NULL_DAY = -1  # day partition of calls without a start
-DEFAULT_BUCKETS = 64
 
 _TAGS = {"ivr_calls": ("c", IVR_CALLS), "ivr_modules": ("m", IVR_MODULES), "ivr_steps": ("s", IVR_STEPS)}
 
@@ -79,88 +83,93 @@ def _day(ts: str = "start_date") -> F.Column:
 
 
 class LogState:
-    """Deduplicated copies of the three logs in shared storage, laid out for lookups."""
+    """Deduplicated copies of the three logs in shared storage, by the call's start day.
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    ``waiting_modules`` and ``waiting_steps`` hold the rows that came before
+    their call.  They are copied to the call's day when it arrives; the waiting
+    tables are only ever appended to, so a failure cannot lose rows from them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
-        day, bucket = T.StructField("_day", T.LongType()), T.StructField("_bucket", T.IntegerType())
+        day = T.StructField("_day", T.LongType())
         self.schemas = {
-            "calls": (T.StructType(IVR_CALLS.fields + [day]), "_day"),
-            "modules": (T.StructType(IVR_MODULES.fields + [bucket]), "_bucket"),
-            "steps": (T.StructType(IVR_STEPS.fields + [bucket]), "_bucket"),
-            "call_days": (T.StructType([T.StructField("ivr_id", T.LongType()), day, bucket]), "_bucket"),
+            "calls": T.StructType(IVR_CALLS.fields + [day]),
+            "modules": T.StructType(IVR_MODULES.fields + [day]),
+            "steps": T.StructType(IVR_STEPS.fields + [day]),
+            "waiting_modules": IVR_MODULES,
+            "waiting_steps": IVR_STEPS,
         }
-        for name, (schema, part) in self.schemas.items():
-            spark.createDataFrame([], schema).write.mode("append").partitionBy(part).parquet(self.path(name))
+        for name, schema in self.schemas.items():
+            self._append(spark.createDataFrame([], schema), name)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def bucket(self, col: str = "ivr_id") -> F.Column:
-        return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).cast("int")
-
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schemas[name][0]).parquet(self.path(name))
+        return self.spark.read.schema(self.schemas[name]).parquet(self.path(name))
 
-    def _append_new(self, rows: DataFrame, name: str) -> None:
-        """Append the rows not stored yet (compared on every column, NULLs equal).
+    def on(self, name: str, days: list[int]) -> DataFrame:
+        """Stored rows of the calls that started on ``days``; other days are not read."""
+        return self.read(name).where(F.col("_day").isin(days))
 
-        Only the stored partitions the rows fall in are read.  The file list of
-        the stored table is fixed when the job is planned, so a retried task
-        never sees this job's own output.
-        """
-        part = self.schemas[name][1]
-        stored = self.read(name).join(rows.select(part).distinct(), part, "left_semi").select(*rows.columns)
-        rows.distinct().subtract(stored).write.mode("append").partitionBy(part).parquet(self.path(name))
+    def _append(self, rows: DataFrame, name: str) -> None:
+        writer = rows.write.mode("append")
+        if "_day" in rows.columns:
+            writer = writer.partitionBy("_day")
+        writer.parquet(self.path(name))
 
-    def add(self, calls: DataFrame, modules: DataFrame, steps: DataFrame) -> None:
-        """Store a batch of log rows; rows already stored are skipped."""
-        c = calls.withColumn("_day", _day())
-        self._append_new(c, "calls")
-        self._append_new(c.select("ivr_id", "_day").withColumn("_bucket", self.bucket()), "call_days")
-        self._append_new(modules.withColumn("_bucket", self.bucket()), "modules")
-        self._append_new(steps.withColumn("_bucket", self.bucket()), "steps")
+    def _append_new(self, rows: DataFrame, stored: DataFrame, name: str) -> None:
+        """Append the rows not in ``stored`` (compared on every column, NULLs equal).
 
-    def days_of(self, ids: DataFrame) -> list[int]:
-        """Start days of the stored calls among ``ids`` (only their buckets are read)."""
-        ids = ids.select("ivr_id").distinct().withColumn("_bucket", self.bucket())
-        index = self.read("call_days").join(ids, ["_bucket", "ivr_id"], "left_semi")
-        return [r[0] for r in index.select("_day").distinct().collect()]
+        The file list of the stored table is fixed when the job is planned, so a
+        retried task never sees this job's own output.
+        """
+        self._append(rows.subtract(stored.select(*rows.columns)), name)
 
-    def calls_on(self, days: list[int]) -> DataFrame:
-        return self.read("calls").where(F.col("_day").isin(days))
+    def add(self, calls: DataFrame, modules: DataFrame, steps: DataFrame) -> list[int]:
+        """Store a batch of log rows, skipping those already stored.
 
-    def children_of(self, name: str, calls: DataFrame) -> DataFrame:
-        ids = calls.select("ivr_id").distinct()
-        cols = [f.name for f in (IVR_MODULES if name == "modules" else IVR_STEPS).fields]
-        return self.read(name).join(ids, "ivr_id", "left_semi").select(*cols)
+        Returns the start days of the calls that the batch brought or gave
+        modules or steps to.
+        """
+        calls = calls.withColumn("_day", _day())
+        here = calls.select("ivr_id", "_day").distinct()
+        late = modules.select("ivr_id").unionByName(steps.select("ivr_id")).distinct() \
+            .join(here, "ivr_id", "left_anti").persist()
+        some_late = not late.isEmpty()
+        known = here
+        if some_late:
+            earlier = self.read("calls").select("ivr_id", "_day").join(late, "ivr_id", "left_semi")
+            # checkpointed, because Spark rebuilds a cached frame when a table it reads is written
+            known = here.unionByName(reliable_checkpoint(earlier.distinct()))
+        known = known.persist()
+        days = sorted(r[0] for r in known.select("_day").distinct().collect())
+        self._append_new(calls, self.on("calls", days), "calls")
+        for name, rows in (("modules", modules), ("steps", steps)):
+            waiting = self.read(f"waiting_{name}")
+            arrived = rows.unionByName(waiting.join(here, "ivr_id", "left_semi"))
+            self._append_new(arrived.join(known, "ivr_id"), self.on(name, days), name)
+            if some_late:
+                self._append_new(rows.join(known, "ivr_id", "left_anti"), waiting, f"waiting_{name}")
+        known.unpersist()
+        late.unpersist()
+        return days
 
 
 def _split(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return tuple(batch.where(F.col("_src") == tag).select(f"{tag}.*") for tag, _ in _TAGS.values())
 
 
-def _touched_days(state: LogState, calls: DataFrame, modules: DataFrame, steps: DataFrame,
-                  neighbours: bool) -> list[int]:
-    """Start days whose output a batch can change (computed from the batch rows).
-
-    Rows already stored change nothing, but re-deriving their days only costs
-    a rewrite of the same rows.
-    """
-    ids = calls.select("ivr_id").unionByName(modules.select("ivr_id")).unionByName(steps.select("ivr_id"))
-    days = set(state.days_of(ids))
-    if neighbours:
-        days |= {d2 for d in days if d != NULL_DAY for d2 in _adjacent(d)}
-    return sorted(days)
-
-
-def _adjacent(day_id: int) -> list[int]:
-    import datetime as dt
-
-    d = dt.date(day_id // 10000, day_id // 100 % 100, day_id % 100)
-    return [int((d + dt.timedelta(days=k)).strftime("%Y%m%d")) for k in (-1, 0, 1)]
+def _with_neighbours(days: list[int]) -> list[int]:
+    """``days`` and the calendar days either side of each."""
+    near = set(days)
+    for day_id in near - {NULL_DAY}:
+        day = dt.date(day_id // 10000, day_id // 100 % 100, day_id % 100).toordinal()
+        near |= {int(dt.date.fromordinal(d).strftime("%Y%m%d")) for d in (day - 1, day + 1)
+                 if 1 <= d <= dt.date.max.toordinal()}
+    return sorted(near)
 
 
 def _replace_days(result: DataFrame, out: str) -> None:
@@ -168,38 +177,36 @@ def _replace_days(result: DataFrame, out: str) -> None:
      .partitionBy("_day").parquet(out))
 
 
+def _logs_on(state: LogState, days: list[int]) -> list[DataFrame]:
+    return [state.on(name, days).drop("_day") for name in ("calls", "modules", "steps")]
+
+
 def _detail_for(state: LogState, days: list[int]) -> DataFrame:
-    c = state.calls_on(days)
-    return build_detail(c.drop("_day"), state.children_of("modules", c), state.children_of("steps", c)) \
-        .withColumn("_day", _day("calls_start_date"))
+    return build_detail(*_logs_on(state, days)).withColumn("_day", _day("calls_start_date"))
 
 
 def _summary_for(state: LogState, days: list[int]) -> DataFrame:
-    c = state.calls_on(days)
-    wide = state.calls_on(sorted({a for d in days if d != NULL_DAY for a in _adjacent(d)} | set(days)))
-    s = build_summary(c.drop("_day"), state.children_of("modules", c), state.children_of("steps", c),
-                      recall_calls=wide.drop("_day"))
-    return s.withColumn("_day", _day())
+    near = state.on("calls", _with_neighbours(days)).drop("_day")
+    return build_summary(*_logs_on(state, days), recall_calls=near).withColumn("_day", _day())
 
 
 def _flags_for(state: LogState, days: list[int]) -> DataFrame:
-    c = state.calls_on(days).select("ivr_id")
-    wide = state.calls_on(sorted({a for d in days if d != NULL_DAY for a in _adjacent(d)} | set(days)))
-    flags = recall_flags(wide.drop("_day")).join(c, "ivr_id", "left_semi")
-    return flags.join(state.calls_on(days).select("ivr_id", "_day"), "ivr_id").select(
+    near = state.on("calls", _with_neighbours(days)).drop("_day")
+    own = state.on("calls", days).select("ivr_id", "_day").distinct()
+    return recall_flags(near).join(own, "ivr_id").select(
         F.col("ivr_id").alias("calls_ivr_id"), "repeated_phone_24H", "cause_recall_phone_24H", "_day")
 
 
 def _hourly_for(state: LogState, days: list[int]) -> DataFrame:
-    c = state.calls_on([d for d in days if d != NULL_DAY]).dropDuplicates(["ivr_id"])
+    c = distinct_calls(state.on("calls", [d for d in days if d != NULL_DAY]))
     return c.groupBy(F.window("start_date", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("calls"), F.count_distinct("phone_number").alias("callers")
     ).withColumn("_day", _day("window_start"))
 
 
 def _outage_for(state: LogState, days: list[int]) -> DataFrame:
-    c = state.calls_on([d for d in days if d != NULL_DAY]).dropDuplicates(["ivr_id"])
-    outage = state.children_of("modules", c).where(F.col("module_name") == OUTAGE_MODULE) \
+    c = distinct_calls(state.on("calls", [d for d in days if d != NULL_DAY]))
+    outage = state.on("modules", days).where(F.col("module_name") == OUTAGE_MODULE) \
         .select("ivr_id").distinct().withColumn("_outage", F.lit(1))
     j = c.join(outage, "ivr_id", "left")
     return j.groupBy(F.window("start_date", "15 minutes").start.alias("window_start")).agg(
@@ -225,8 +232,9 @@ def apply_batch(state: LogState, output: str, calls: DataFrame, modules: DataFra
     the same days with the same rows.  Returns the refreshed days.
     """
     builder, neighbours, _ = _OUTPUTS[output]
-    state.add(calls, modules, steps)
-    days = _touched_days(state, calls, modules, steps, neighbours)
+    days = state.add(calls, modules, steps)
+    if neighbours:
+        days = _with_neighbours(days)
     if days:
         _replace_days(builder(state, days), out)
     return days
@@ -235,8 +243,7 @@ def apply_batch(state: LogState, output: str, calls: DataFrame, modules: DataFra
 def start_maintenance(spark: SparkSession, output: str, folders: Mapping[str, str], work: str,
                       file_globs: Mapping[str, str] | None = None,
                       max_files_per_trigger: int | None = None,
-                      available_now: bool = True, processing_time: str | None = None,
-                      buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+                      available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start the streaming query that maintains ``output`` (see ``_OUTPUTS``).
 
     ``folders`` maps each log it reads to the folder its files arrive in;
@@ -250,7 +257,7 @@ def start_maintenance(spark: SparkSession, output: str, folders: Mapping[str, st
                          max_files_per_trigger)
         for name in logs
     }
-    state = LogState(spark, f"{work}/state", buckets)
+    state = LogState(spark, f"{work}/state")
     out = f"{work}/output"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
