@@ -1,12 +1,14 @@
 """Streaming upkeep: out-of-order files, repeats and a restart give the batch answer."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from callmart import sources, streaming
 from callmart.plans import mart
+from callmart.plans.incremental import SummaryUpserter
 from compare import assert_same
 from summary import expected_summary, summary_rows
 
@@ -69,3 +71,21 @@ def test_many_small_batches(spark, sf0001, tmp_path, output, sql):
     _deliver(_chunks(modules, 2, 5), root, "ivr_modules", 0, 2)
     _run(spark, output, root, work)
     assert_same(streaming.read_output(spark, work), sf0001, sql)
+
+
+def test_deliveries_read_only_their_days(spark, sf0001, tmp_path):
+    calls, modules, steps = sources.read_ivr(spark, sf0001)
+    upserter = SummaryUpserter(spark, str(tmp_path))
+    upserter.apply(calls.where(F.month("start_date") != 2), modules, steps)
+    rest = calls.where(F.coalesce(F.month("start_date") == 2, F.lit(True)))
+    for _ in range(2):  # the second time changes nothing
+        upserter.apply(rest, modules.limit(0), steps.limit(0))
+        assert summary_rows(upserter.table()) == expected_summary(sf0001)
+    plan = streaming._summary_for(upserter.state, [20240202])._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert scans and all(re.search(r"PartitionFilters: \[[^]]*_day", line) for line in scans)
+
+
+def test_days_beside_the_last_day():
+    assert streaming._with_neighbours([-1, 20240301, 99991231]) == \
+        [-1, 20240229, 20240301, 20240302, 99991230, 99991231]
