@@ -50,11 +50,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str,
         offered = arcs.join(labels.select(F.col(node).alias("_s"), "_l"), "_s", "inner") \
             .groupBy(F.col("_d").alias(node)).agg(F.min("_l").alias("_offer"))
         step = labels.join(offered, node, "left").select(
-            node, F.col("_l").alias("_old"), F.least("_l", F.coalesce("_offer", "_l")).alias("_l"))
+            node, F.col("_l").alias("_old"), F.least("_l", F.coalesce("_offer", "_l")).alias("_l")
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         parent = step.select(F.col(node).alias("_p"), F.col("_l").alias("_pl"))
         jumped = step.join(parent, step["_l"] == parent["_p"], "left").select(
             node, "_old", F.least("_l", F.coalesce("_pl", "_l")).alias("_l"))
         jumped = reliable_checkpoint(jumped)
+        step.unpersist()
         changed = jumped.where(F.col("_l") != F.col("_old")).limit(1).count()
         labels = jumped.select(node, "_l")
         if changed == 0:
