@@ -315,7 +315,7 @@ def _accepted_keys(flagged: dict[str, DataFrame]) -> dict[str, DataFrame]:
                     F.lit(name).alias("t"), F.col(PK[name]).cast("long").alias("k"),
                     F.lit(parent).alias("pt"), F.col(col).cast("long").alias("pk")))
     node_set = reliable_checkpoint(_union(nodes))
-    edge_set = reliable_checkpoint(_union(edges).repartition("pt", "pk"))
+    edge_set = reliable_checkpoint(_union(edges))
     frontier = edge_set.select(F.col("pt").alias("t"), F.col("pk").alias("k")).distinct() \
         .join(node_set, ["t", "k"], "left_anti")
     rejected = reliable_checkpoint(frontier)
@@ -347,8 +347,10 @@ def validate(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFr
         for child, col, parent in schemas.FOREIGN_KEYS:
             if child != name:
                 continue
-            ok = keys[parent].withColumnRenamed("_key", f"_ok_{col}").distinct()
-            df = df.join(ok, df[col] == ok[f"_ok_{col}"], "left")
+            ok = keys[parent].select(F.col("_key").alias(f"_ok_{col}"), F.lit(0).alias("_to")).distinct()
+            # rows without a reference match nothing; a second key spreads them over the tasks
+            df = df.withColumn("_from", F.when(F.col(col).isNull(), F.hash(PK[name])).otherwise(0))
+            df = df.join(ok, (df[col] == ok[f"_ok_{col}"]) & (df["_from"] == ok["_to"]), "left").drop("_from", "_to")
             fk = fk | (F.col(col).isNotNull() & F.col(f"_ok_{col}").isNull())
         df = df.withColumn("r_foreign_key", fk)
         reasons = F.filter(F.array(*[F.when(F.col(f"r_{r}"), F.lit(r)) for r in RULES]),
