@@ -169,6 +169,21 @@ def enrolment_payment_status(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def bootcamp_income(spark: SparkSession, base: str) -> DataFrame:
+    """Per bootcamp and payment type: valid student payments and their total.
+
+    A student belongs to the one existing bootcamp their rows name; payments of
+    students with none, or with several, stand under a NULL bootcamp.
+    """
+    t = _tables(spark, base)
+    member = (t["estudiantes"].join(t["bootcamps"].select("id_bootcamp"), "id_bootcamp", "left_semi")
+              .groupBy("id_estudiante").agg(F.min("id_bootcamp").alias("id_bootcamp"), F.max("id_bootcamp").alias("_other"))
+              .where(F.col("id_bootcamp") == F.col("_other")).drop("_other"))
+    paid = _valid_payments(spark, base).where(F.col("id_estudiante").isNotNull())
+    return paid.join(member, "id_estudiante", "left").groupBy("id_bootcamp", "tipo_pago").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(20,2)").alias("total_amount"))
+
+
 def payments_by_month_and_method(spark: SparkSession, base: str) -> DataFrame:
     """Valid payments with a valid date: count and exact amount per month and method."""
     p = _valid_payments(spark, base).withColumn("_d", fecha_value()).where(F.col("_d").isNotNull())
@@ -464,6 +479,12 @@ SELECT id_estudiante, bootcamps, coalesce(payments, 0) AS payments,
        coalesce(total_amount, CAST(0 AS DECIMAL(20,2))) AS total_amount, payments IS NOT NULL AS paid
 FROM enr LEFT JOIN tot USING (id_estudiante)"""
 
+BOOTCAMP_INCOME_SQL = "WITH" + _VALID_PAYMENTS_SQL + """,
+named AS (SELECT DISTINCT id_estudiante, id_bootcamp FROM estudiantes SEMI JOIN bootcamps USING (id_bootcamp)),
+one AS (SELECT id_estudiante, any_value(id_bootcamp) AS id_bootcamp FROM named GROUP BY 1 HAVING count(*) = 1)
+SELECT id_bootcamp, tipo_pago, count(DISTINCT id_pago) AS payments, CAST(sum(amount) AS DECIMAL(20,2)) AS total_amount
+FROM v LEFT JOIN one USING (id_estudiante) WHERE amount > 0 AND id_estudiante IS NOT NULL GROUP BY ALL"""
+
 PAYMENTS_BY_MONTH_AND_METHOD_SQL = "WITH" + _VALID_PAYMENTS_SQL + """
 SELECT strftime(d, '%Y-%m') AS pay_month, metodo_pago, count(DISTINCT id_pago) AS payments,
        CAST(sum(amount) AS DECIMAL(20,2)) AS total_amount

@@ -284,6 +284,29 @@ def module_path_frequency(spark: SparkSession, base: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("calls"))
 
 
+def call_log_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Calls whose own step count or module path disagrees with the module and step logs.
+
+    The path is the call's module names in order, joined by ``;``.  Steps are
+    counted per module before they meet the module log; modules and steps of
+    unknown calls, and steps of unknown modules, do not count.
+    """
+    calls, modules, steps = _ivr(spark, base)
+    per_module = distinct_steps(steps, by_module=True).groupBy("ivr_id", "module_sequece").agg(
+        F.count(F.lit(1)).alias("_steps"))
+    logged = distinct_modules(modules, columns=["module_name"]).join(per_module, ["ivr_id", "module_sequece"], "left") \
+        .groupBy("ivr_id").agg(
+            F.sum("_steps").alias("_steps"),
+            F.sort_array(F.collect_list(F.struct("module_sequece", "module_name"))).alias("_mods"))
+    path = F.array_join(F.transform("_mods", lambda m: F.coalesce(m["module_name"], F.lit(""))), ";")
+    own = distinct_calls(calls, ["steps_module", "module_aggregation"])
+    return own.join(logged, "ivr_id", "left").select(
+        "ivr_id", "steps_module", F.coalesce("_steps", F.lit(0)).alias("logged_steps"),
+        "module_aggregation", F.coalesce(path, F.lit("")).alias("logged_path"),
+    ).where(~F.col("steps_module").eqNullSafe(F.col("logged_steps"))
+            | ~F.col("module_aggregation").eqNullSafe(F.col("logged_path")))
+
+
 def _known_steps(calls: DataFrame, modules: DataFrame, steps: DataFrame) -> DataFrame:
     """Matched steps with at least one known identity value."""
     any_known = _doc_known() | is_known("customer_phone") | is_known("billing_account_id")
@@ -634,6 +657,16 @@ paths AS (
   FROM m JOIN c USING (ivr_id) GROUP BY m.ivr_id)
 SELECT module_path, count(*) AS calls FROM paths GROUP BY module_path"""
 
+CALL_LOG_RECONCILIATION_SQL = """
+WITH c AS (SELECT DISTINCT ivr_id, steps_module, module_aggregation FROM ivr_calls),
+m AS (SELECT DISTINCT * FROM ivr_modules),
+path AS (SELECT ivr_id, string_agg(coalesce(module_name, ''), ';' ORDER BY module_sequece) AS p FROM m GROUP BY 1),
+took AS (SELECT ivr_id, count(*) AS n FROM (SELECT DISTINCT * FROM ivr_steps)
+         SEMI JOIN m USING (ivr_id, module_sequece) GROUP BY 1)
+SELECT ivr_id, steps_module, coalesce(n, 0) AS logged_steps, module_aggregation, coalesce(p, '') AS logged_path
+FROM c LEFT JOIN path USING (ivr_id) LEFT JOIN took USING (ivr_id)
+WHERE steps_module IS DISTINCT FROM coalesce(n, 0) OR module_aggregation IS DISTINCT FROM coalesce(p, '')"""
+
 CALLS_PER_DOCUMENT_SQL = _WD + """,
 pairs AS (SELECT DISTINCT calls_ivr_id, calls_start_date, document_type, document_identification
           FROM detail WHERE """ + _DOC_KNOWN + """)

@@ -100,20 +100,31 @@ def write_table(df: DataFrame, name: str, partition_by: Sequence[str] | None = N
     return df.sparkSession.table(name)
 
 
+def stage_table(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` to a folder of its own, for table ``name``; returns the rows as written, and the folder."""
+    spark = df.sparkSession
+    path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_published/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def point_table(name: str, written: DataFrame, path: str) -> None:
+    """Make table ``name`` read the staged folder ``path`` from now on."""
+    spark = written.sparkSession
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=written.schema)
+
+
 def publish_table(df: DataFrame, name: str, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Write ``df`` to a folder of its own, check it there, then point table ``name`` at it.
 
     If ``check`` raises, the table keeps its old contents.  The returned frame
     reads the new folder, so it stays good when the table is published again.
     """
-    spark = df.sparkSession
-    path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_published/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
-    written = spark.read.schema(df.schema).parquet(path)
+    written, path = stage_table(df, name)
     if check:
         check(written)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
+    point_table(name, written, path)
     return written
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from callmart.plans import enrolment, mart, reports
+from callmart.plans import callers, enrolment, mart, reports
 from compare import assert_same
 
 CASES = [
@@ -27,6 +27,9 @@ CASES = [
 ] + [
     (getattr(reports, name[:-4].lower()), getattr(reports, name))
     for name in dir(reports) if name.endswith("_SQL") and not name.startswith("_")
+] + [
+    (callers.caller_dimension, callers.CALLER_DIMENSION_SQL),
+    (callers.peak_concurrent_calls, callers.PEAK_CONCURRENT_CALLS_SQL),
 ] + [
     (getattr(enrolment, name[:-4].lower()), getattr(enrolment, name))
     for name in dir(enrolment) if name.endswith("_SQL") and not name.startswith("_")
@@ -47,6 +50,10 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
     (enrolment.enrolment_payment_status, enrolment.ENROLMENT_PAYMENT_STATUS_SQL),
     (reports.outage_recall_by_day, reports.OUTAGE_RECALL_BY_DAY_SQL),
     (reports.lookup_failure_transfers, reports.LOOKUP_FAILURE_TRANSFERS_SQL),
+    (reports.call_log_reconciliation, reports.CALL_LOG_RECONCILIATION_SQL),
+    (enrolment.bootcamp_income, enrolment.BOOTCAMP_INCOME_SQL),
+    (callers.caller_dimension, callers.CALLER_DIMENSION_SQL),
+    (callers.peak_concurrent_calls, callers.PEAK_CONCURRENT_CALLS_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_odd_tables(spark, odd, job, sql):
     """The copy of the tables with NULLs, repeated rows and repeated keys."""

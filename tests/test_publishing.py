@@ -1,6 +1,8 @@
 """Published tables, and values at the edge of what their columns hold."""
 
 import datetime as dt
+import hashlib
+import hmac
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import types as T
 from callmart import sources
 from callmart.functions import conform_decimal, date_id
 from callmart.operators.constraints import trimmed_length
-from callmart.plans import enrolment, mart, reports
+from callmart.plans import enrolment, mart, publishing, reports
 from summary import expected_summary, summary_rows
 
 
@@ -67,3 +69,34 @@ def test_recalls_by_segment(spark, sf0001):
         calls, recalls = counts.get((r[7], r[8]), (0, 0))
         counts[r[7], r[8]] = calls + 1, recalls + r[-1]
     assert {tuple(r)[:2]: tuple(r)[2:] for r in reports.recall_rate_by_segment(spark, sf0001).collect()} == counts
+
+
+def test_both_mart_tables_or_neither(spark, sf0001):
+    report = {r.table_name: r[1:] for r in publishing.call_mart_publish(spark, sf0001).collect()}
+    summary, detail = spark.table("ivr_summary"), spark.table("ivr_detail")
+    assert summary_rows(summary) == expected_summary(sf0001)
+    assert report["ivr_summary"] == (summary.count(), summary.count())
+    assert report["ivr_detail"] == (detail.count(), summary.count())
+    assert detail.exceptAll(mart.detail_frame(spark, sf0001)).isEmpty()
+
+    built = mart.detail_frame(spark, sf0001), mart.summary_frame(spark, sf0001)
+    for bad in (built[1].unionByName(built[1].limit(1)), built[1].where("ivr_id <> (SELECT min(ivr_id) FROM ivr_summary)")):
+        with pytest.raises(RuntimeError, match="not published"):
+            publishing.publish_mart(built[0], bad)
+    assert spark.table("ivr_summary").count() == report["ivr_summary"][0]
+
+    empty = publishing.publish_mart(built[0].limit(0), built[1].limit(0))
+    assert sorted(tuple(r) for r in empty.collect()) == [("ivr_detail", 0, 0), ("ivr_summary", 0, 0)]
+
+
+def test_pseudonyms(spark, sf0001):
+    """The secret is made up for the test."""
+    def token(kind, value):
+        if value in (None, "UNKNOWN", "DESCONOCIDO"):
+            return value
+        key = hashlib.sha256(b"made-up secret").digest()
+        return hmac.new(key, f"{kind}:{value}".encode(), "sha256").hexdigest()
+
+    expected = {(*r[:1], token("phone", r[1]), *r[2:12], token("document", r[12]), token("phone", r[13]),
+                 token("account", r[14]), *r[15:]) for r in expected_summary(sf0001)}
+    assert summary_rows(publishing.pseudonymised_summary(spark, sf0001, "made-up secret")) == expected
