@@ -1,6 +1,8 @@
 import random
 
-from callmart.operators.components import connected_components
+from pyspark.sql import functions as F
+
+from callmart.operators.components import SHARES, _arcs, connected_components
 
 
 def test_components_match_union_find(spark):
@@ -48,3 +50,11 @@ def test_hot_key_and_isolated_nodes(spark):
     exp.update({n: n - (n % 2) if n > 301 else n for n in range(301, 901)})
     exp.update({n: n for n in range(901, 1001)})
     assert got == exp
+
+
+def test_no_node_holds_all_arcs_of_a_key(spark):
+    count = 20_000
+    edges = spark.range(count).select("id", F.lit("hot").alias("key"))
+    degrees = _arcs(edges, "id", ["key"]).groupBy("_d").count()
+    most, arcs = degrees.agg(F.max("count"), F.sum("count")).first()
+    assert most < SHARES + 3 * count / SHARES and arcs == count - 1
