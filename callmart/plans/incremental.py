@@ -19,16 +19,17 @@ from callmart.streaming import LogState, apply_batch, read_output
 
 
 class SummaryUpserter:
-    """Keeps ``<work>/output`` equal to the summary of every batch applied so far."""
+    """Keeps ``<work>/output``, shown as ``table``, equal to the summary of every batch applied so far."""
 
-    def __init__(self, spark: SparkSession, work: str):
+    def __init__(self, spark: SparkSession, work: str, table: str = "ivr_summary"):
         self.spark = spark
         self.work = work.rstrip("/")
+        self.name = table
         self.state = LogState(spark, f"{self.work}/state")
 
     def apply(self, calls: DataFrame, modules: DataFrame, steps: DataFrame) -> list[int]:
         """Upsert one delivery; returns the UTC days (YYYYMMDD, -1 for no start) rewritten."""
-        return apply_batch(self.state, "summary", calls, modules, steps, f"{self.work}/output")
+        return apply_batch(self.state, "summary", calls, modules, steps, f"{self.work}/output", self.name)
 
     def table(self) -> DataFrame:
         """The maintained summary: one row per call, the 20 summary columns."""

@@ -32,12 +32,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from callmart import sources
 from callmart.functions import date_id
 from callmart.operators.flatten import build_detail, distinct_calls
 from callmart.operators.indicators import OUTAGE_MODULE
@@ -146,13 +148,16 @@ class LogState:
             known = here.unionByName(reliable_checkpoint(earlier.distinct()))
         known = known.persist()
         days = sorted(r[0] for r in known.select("_day").distinct().collect())
-        self._append_new(calls, self.on("calls", days), "calls")
+        # all three logs are written at once; each write leaves out what is stored, so a failed batch can be repeated
+        writes = [(calls, self.on("calls", days), "calls")]
         for name, rows in (("modules", modules), ("steps", steps)):
             waiting = self.read(f"waiting_{name}")
             arrived = rows.unionByName(waiting.join(here, "ivr_id", "left_semi"))
-            self._append_new(arrived.join(known, "ivr_id"), self.on(name, days), name)
+            writes.append((arrived.join(known, "ivr_id"), self.on(name, days), name))
             if some_late:
-                self._append_new(rows.join(known, "ivr_id", "left_anti"), waiting, f"waiting_{name}")
+                writes.append((rows.join(known, "ivr_id", "left_anti"), waiting, f"waiting_{name}"))
+        with ThreadPoolExecutor(len(writes)) as pool:
+            list(pool.map(lambda write: self._append_new(*write), writes))
         known.unpersist()
         late.unpersist()
         return days
@@ -177,6 +182,16 @@ def _replace_days(result: DataFrame, out: str) -> None:
      .partitionBy("_day").parquet(out))
 
 
+def _show_as_table(spark: SparkSession, folder: str, table: str) -> None:
+    """Let catalog table ``table`` show the maintained ``folder`` and its latest files."""
+    if spark.catalog.tableExists(table):
+        location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+        if location and location.data_type.removeprefix("file:").lstrip("/") == folder.removeprefix("file:").lstrip("/"):
+            spark.catalog.refreshTable(table)
+            return
+    sources.point_table(table, spark.read.parquet(folder), folder)
+
+
 def _logs_on(state: LogState, days: list[int]) -> list[DataFrame]:
     return [state.on(name, days).drop("_day") for name in ("calls", "modules", "steps")]
 
@@ -225,9 +240,12 @@ _OUTPUTS: dict[str, tuple[Callable[[LogState, list[int]], DataFrame], bool, tupl
 
 
 def apply_batch(state: LogState, output: str, calls: DataFrame, modules: DataFrame,
-                steps: DataFrame, out: str) -> list[int]:
+                steps: DataFrame, out: str, table: str | None = None) -> list[int]:
     """Store one batch of log rows and refresh the output days it can change.
 
+    ``table``, when given, is the catalog table that shows the output; its
+    last column ``_day`` is the start day it is partitioned by.
+
     Idempotent: applying the same rows again stores nothing new and rewrites
     the same days with the same rows.  Returns the refreshed days.
     """
@@ -237,19 +255,23 @@ def apply_batch(state: LogState, output: str, calls: DataFrame, modules: DataFra
         days = _with_neighbours(days)
     if days:
         _replace_days(builder(state, days), out)
+        if table:
+            _show_as_table(state.spark, out, table)
     return days
 
 
 def start_maintenance(spark: SparkSession, output: str, folders: Mapping[str, str], work: str,
                       file_globs: Mapping[str, str] | None = None,
                       max_files_per_trigger: int | None = None,
-                      available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+                      available_now: bool = True, processing_time: str | None = None,
+                      table: str | None = None) -> StreamingQuery:
     """Start the streaming query that maintains ``output`` (see ``_OUTPUTS``).
 
     ``folders`` maps each log it reads to the folder its files arrive in;
     ``work`` is a folder in shared storage for the checkpoint, the state and
     the output (``<work>/output``, partitioned by UTC start day).  Restarting
-    with the same ``work`` resumes where the last run stopped.
+    with the same ``work`` resumes where the last run stopped.  ``table`` names a
+    catalog table to show the output in.
     """
     logs = _OUTPUTS[output][2]
     streams = {
@@ -262,7 +284,7 @@ def start_maintenance(spark: SparkSession, output: str, folders: Mapping[str, st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        apply_batch(state, output, *_split(batch), out)
+        apply_batch(state, output, *_split(batch), out, table)
         batch.unpersist()
 
     writer = _tagged_union(streams).writeStream.foreachBatch(handle) \
@@ -279,24 +301,25 @@ def read_output(spark: SparkSession, work: str) -> DataFrame:
     return spark.read.parquet(f"{work}/output").drop("_day")
 
 
-def run_to_completion(spark: SparkSession, base: str, output: str, work: str | None = None) -> DataFrame:
+def run_to_completion(spark: SparkSession, base: str, output: str, work: str | None = None,
+                      table: str | None = None) -> DataFrame:
     """Stream every log file of ``base`` (``<name>.parquet``) through the job and return its output."""
     work = work or scratch_path(spark, f"stream_{output}")
     logs = _OUTPUTS[output][2]
     q = start_maintenance(spark, output, {n: base for n in logs}, work,
-                          file_globs={n: f"{n}.parquet" for n in logs})
+                          file_globs={n: f"{n}.parquet" for n in logs}, table=table)
     q.awaitTermination()
     return read_output(spark, work)
 
 
 def stream_ivr_detail(spark: SparkSession, base: str) -> DataFrame:
-    """Detail rows maintained while calls, modules and steps stream in."""
-    return run_to_completion(spark, base, "detail")
+    """Table ``ivr_detail``, maintained while calls, modules and steps stream in."""
+    return run_to_completion(spark, base, "detail", table="ivr_detail")
 
 
 def stream_ivr_summary(spark: SparkSession, base: str) -> DataFrame:
-    """The per-call summary maintained while the three logs stream in."""
-    return run_to_completion(spark, base, "summary")
+    """Table ``ivr_summary``, maintained while the three logs stream in."""
+    return run_to_completion(spark, base, "summary", table="ivr_summary")
 
 
 def stream_recall_flags(spark: SparkSession, base: str) -> DataFrame:

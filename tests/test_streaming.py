@@ -30,7 +30,7 @@ def _run(spark, output, root, work):
     for f in folders.values():
         os.makedirs(f, exist_ok=True)
     q = streaming.start_maintenance(spark, output, {n: f + "/*" for n, f in folders.items()}, work,
-                                    max_files_per_trigger=2)
+                                    max_files_per_trigger=2, table=f"streamed_{output}")
     q.awaitTermination()
 
 
@@ -50,10 +50,11 @@ def test_late_children_and_restart(spark, sf0001, tmp_path, output):
     _deliver(parts["ivr_calls"], root, "ivr_calls", 2, 4)
     parts["ivr_calls"][0].coalesce(1).write.parquet(os.path.join(root, "ivr_calls", "again00"))
     _run(spark, output, root, work)
-    if output == "detail":
-        assert_same(streaming.read_output(spark, work), sf0001, mart.DETAIL_SQL)
-    else:
-        assert summary_rows(streaming.read_output(spark, work)) == expected_summary(sf0001)
+    for result in (streaming.read_output(spark, work), spark.table(f"streamed_{output}").drop("_day")):
+        if output == "detail":
+            assert_same(result, sf0001, mart.DETAIL_SQL)
+        else:
+            assert summary_rows(result) == expected_summary(sf0001)
 
 
 @pytest.mark.parametrize("output,sql", [
@@ -81,6 +82,7 @@ def test_deliveries_read_only_their_days(spark, sf0001, tmp_path):
     for _ in range(2):  # the second time changes nothing
         upserter.apply(rest, modules.limit(0), steps.limit(0))
         assert summary_rows(upserter.table()) == expected_summary(sf0001)
+        assert summary_rows(spark.table("ivr_summary").drop("_day")) == expected_summary(sf0001)
     plan = streaming._summary_for(upserter.state, [20240202])._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scans and all(re.search(r"PartitionFilters: \[[^]]*_day", line) for line in scans)
