@@ -7,8 +7,10 @@ probability under the target model less that under the background model.  Its
 own counts are left out of both models, so target documents gain nothing from
 having been counted.
 
-The pair counts grow with the corpus and stay in Spark: each block of
-documents receives just the counts of the pairs it holds.
+Every word seen more than once has its own place in the models; one seen once
+tells nothing about other documents and counts as unknown.  Vocabulary and
+counts grow with the corpus and stay in Spark: each block of documents numbers
+its own words, and receives just the counts of the words and pairs it holds.
 """
 
 from __future__ import annotations
@@ -21,85 +23,133 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callmart.llm.storage import stored, with_row_id
-from callmart.llm.words import chunks, span_hashes, word_spans
+from callmart.llm.words import BASE, chunks, mix, span_hashes, word_spans
 
-MIN_SHARE = 3e-5  # of all words: rarer ones count as unknown, so the vocabulary has at most 1 / MIN_SHARE words
 PRIOR = 50.0  # weight, in words, of the single-word model in the pair model
 BLOCK_WORDS = 1_000_000
+PART_WORDS = 1_000_000  # of the corpus, for each part that its counts are summed in
+MIN_PARTS = 1024
 
-UNKNOWN, START, FIRST_WORD = 0, 1, 2
-
-
-def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, _, raw, at in chunks(batch["_text"]):
-            starts, ends, _ = word_spans(raw, at)
-            word, count = np.unique(span_hashes(raw, starts, ends, lower=True), return_counts=True)
-            yield pa.record_batch([pa.array(word.view(np.int64)), pa.array(count.astype(np.int64))], ["word", "count"])
-
-
-def _encode(vocabulary: np.ndarray):
-    """Word numbers of each text, as unsigned 32-bit integers."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, last, raw, at in chunks(batch["_text"]):
-                starts, ends, bounds = word_spans(raw, at)
-                word = span_hashes(raw, starts, ends, lower=True)
-                number = np.full(len(word), UNKNOWN, "<u4")
-                if len(vocabulary):
-                    place = np.minimum(np.searchsorted(vocabulary, word), len(vocabulary) - 1)
-                    number = np.where(vocabulary[place] == word, place + FIRST_WORD, UNKNOWN).astype("<u4")
-                yield pa.record_batch([batch["_id"][first:last], pa.array(
-                    [number[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())],
-                    ["_id", "words"])
-    return run
+UNKNOWN, START, ANY, FIRST_WORD = 0, 1, 2, 3
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for about ``BLOCK_WORDS`` words of documents, named by its first document."""
-    ids, target, words, size = [], [], [], 0
+    """One row for about ``BLOCK_WORDS`` words of documents, named by its first document.
+
+    ``vocabulary`` holds the hashes of its distinct words, and ``words`` their
+    places there, from ``FIRST_WORD`` on, as compressed unsigned 32-bit integers.
+    """
+    ids, target, sizes, words = [], [], [], []
 
     def row() -> pa.RecordBatch:
+        vocabulary, place = np.unique(np.concatenate(words), return_inverse=True)
         return pa.record_batch([
             pa.array([ids[0]]), pa.array([ids], pa.list_(pa.int64())), pa.array([target], pa.list_(pa.bool_())),
-            pa.array([[len(w) // 4 for w in words]], pa.list_(pa.int64())), pa.array([b"".join(words)], pa.binary()),
-        ], ["block", "ids", "target", "sizes", "words"])
+            pa.array([sizes], pa.list_(pa.int64())), pa.array([vocabulary.tobytes()], pa.binary()),
+            pa.array([pa.compress((place + FIRST_WORD).astype("<u4").tobytes(), "zstd", asbytes=True)], pa.binary()),
+        ], ["block", "ids", "target", "sizes", "vocabulary", "words"])
 
     for batch in batches:
-        for i, t, w in zip(*(batch[c].to_pylist() for c in ("_id", "target", "words")), strict=True):
-            ids.append(i)
-            target.append(t)
-            words.append(w)
-            size += len(w) // 4
-            if size >= BLOCK_WORDS:
+        for first, last, raw, at in chunks(batch["_text"]):
+            starts, ends, bounds = word_spans(raw, at)
+            ids += batch["_id"][first:last].to_pylist()
+            target += batch["target"][first:last].to_pylist()
+            sizes += np.diff(bounds).tolist()
+            words.append(span_hashes(raw, starts, ends, lower=True))
+            if sum(map(len, words)) >= BLOCK_WORDS:
                 yield row()
-                ids, target, words, size = [], [], [], 0
+                ids, target, sizes, words = [], [], [], []
     if ids:
         yield row()
 
 
-def _pairs(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(pair, word, document)`` for each word of a block; a pair is (word before) << 32 | word."""
-    word = np.frombuffer(row["words"], "<u4").astype(np.int64)
+def _numbers(row: dict) -> np.ndarray:
+    size = 4 * sum(row["sizes"])
+    return np.frombuffer(pa.decompress(row["words"], size, "zstd", asbytes=True) if size else b"", "<u4").astype(np.int64)
+
+
+def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            vocabulary = np.frombuffer(row["vocabulary"], np.int64)
+            word = _numbers(row) - FIRST_WORD
+            wanted = np.repeat(np.array(row["target"], bool), row["sizes"])
+            yield pa.record_batch([
+                pa.array(np.full(len(vocabulary), row["block"])), pa.array(vocabulary),
+                pa.array(np.bincount(word, minlength=len(vocabulary)).astype(np.int64)),
+                pa.array(np.bincount(word[wanted], minlength=len(vocabulary)).astype(np.int64)),
+            ], ["block", "word", "all", "target"])
+
+
+def _names(row: dict) -> np.ndarray:
+    """What each word number of a block stands for, the same in all blocks."""
+    return np.concatenate([np.arange(FIRST_WORD, dtype=np.uint64), np.frombuffer(row["vocabulary"], np.uint64)])
+
+
+def _keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The key of each pair's count; with ``ANY`` on one side, that of the other side alone."""
+    return mix(mix(before + np.uint64(1)) * np.uint64(BASE) + word)
+
+
+def _pairs(row: dict, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(word before, word, document)`` for each word of a block; numbers that are not ``known`` become ``UNKNOWN``."""
+    word = np.where(known, np.arange(len(known)), UNKNOWN)[_numbers(row)]
     sizes = np.array(row["sizes"], np.int64)
     before = np.empty_like(word)
     before[1:] = word[:-1]
     first = np.cumsum(sizes) - sizes
     before[first[sizes > 0]] = START
-    return (before << 32) | word, word, np.repeat(np.arange(len(sizes)), sizes)
+    return before, word, np.repeat(np.arange(len(sizes)), sizes)
 
 
-def _pair_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            pair, _, doc = _pairs(row)
-            distinct, place = np.unique(pair, return_inverse=True)
-            wanted = np.array(row["target"], bool)[doc] if len(doc) else np.zeros(0, bool)
-            yield pa.record_batch([
-                pa.array(np.full(len(distinct), row["block"])), pa.array(distinct),
-                pa.array(np.bincount(place, minlength=len(distinct)).astype(np.int64)),
-                pa.array(np.bincount(place[wanted], minlength=len(distinct)).astype(np.int64)),
-            ], ["block", "pair", "all", "target"])
+def _ranges(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` between each bound and the next."""
+    at = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _counts(n_parts: int):
+    """How often a block has each pair, each word, and each word before another, in ``n_parts`` ranges of keys."""
+    def run(blocks: pa.Table, once: pa.Table) -> pa.Table:
+        """``once``: the words that the block has and that occur nowhere else."""
+        out = []
+        for row in blocks.to_pylist():
+            names = _names(row)
+            before, word, doc = _pairs(row, ~np.isin(names.view(np.int64), once["word"].to_numpy()))
+            wanted = np.array(row["target"], bool)[doc]
+            found = []
+            for left, right in ((before, word), (np.full_like(word, ANY), word), (before, np.full_like(word, ANY))):
+                pair, place = np.unique((left << 32) | right, return_inverse=True)
+                found.append((_keys(names[pair >> 32], names[pair & 0xFFFFFFFF]), np.bincount(place, minlength=len(pair)),
+                              np.bincount(place[wanted], minlength=len(pair))))
+            key, every, target = map(np.concatenate, zip(*found, strict=True))
+            order = np.argsort(key)
+            part, first = np.unique(key[order] // np.uint64(2**64 // n_parts + 1), return_index=True)
+            bounds = np.append(first, len(key))
+            out.append(pa.table({
+                "block": np.full(len(part), row["block"]), "part": part.astype(np.int64), "keys": _ranges(key[order], bounds),
+                "all": _ranges(every[order].astype("<u4"), bounds), "target": _ranges(target[order].astype("<u4"), bounds)}))
+        return pa.concat_tables(out)
+    return run
+
+
+def _summed(part: pa.Table) -> pa.Table:
+    """The counts of a range of keys over all blocks, for each block that has them.
+
+    What occurs once is left out: nothing of it remains when a document's own counts are taken out.
+    """
+    keys = _joined(part["keys"], "<u8")
+    distinct, place = np.unique(keys, return_inverse=True)
+    every, target = (np.bincount(place, _joined(part[c], "<u4"), len(distinct)).astype(np.int64) for c in ("all", "target"))
+    again = every[place] > 1
+    ends = np.cumsum([len(k) // 8 for k in part["keys"].to_pylist()])
+    bounds = np.append(0, np.cumsum(again)[ends - 1])
+    return pa.table({"block": part["block"], "keys": _ranges(keys[again], bounds),
+                     "all": _ranges(every[place][again], bounds), "target": _ranges(target[place][again], bounds)})
 
 
 def _own(keys: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -114,29 +164,43 @@ def _own(keys: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return out
 
 
-def _score(words: np.ndarray, before: np.ndarray):
-    """``words`` and ``before``: counts of each word number, and of each as the word before, in (all, target)."""
-    totals = words.sum(axis=1).astype(np.float64)
+def _score(totals: tuple[int, int], n_known: int):
+    """``totals``: words in (all, target) documents; ``n_known``: distinct words of the models."""
+    # each word counts as seen once more, or less where all of these would outweigh the target's own words
+    extra = min(1.0, max(totals[1], 1) / n_known)
 
     def run(counts: pa.Table, blocks: pa.Table) -> pa.Table:
-        known = np.argsort(counts["pair"].to_numpy())
-        pairs = counts["pair"].to_numpy()[known]
-        held = np.stack([counts[c].to_numpy()[known] for c in ("all", "target")]).astype(np.float64)
+        keys = _joined(counts["keys"], "<u8")
+        order = np.argsort(keys)
+        keys = np.append(keys[order], np.uint64(2**64 - 1))
+        held = np.stack([np.append(_joined(counts[c], "<i8")[order], 0) for c in ("all", "target")]).astype(np.float64)
+
+        def places(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+            """Where the counts of these pairs are; the last place, of count 0, for those without."""
+            wanted = _keys(before, word)
+            place = np.searchsorted(keys, wanted)
+            return np.where(keys[place] == wanted, place, len(keys) - 1)
+
         ids, scores, sizes = [], [], []
         for row in blocks.to_pylist():
-            pair, word, doc = _pairs(row)
+            names = _names(row)
+            any_word = np.full_like(names, ANY)
+            singles, contexts = places(any_word, names), places(names, any_word)
+            before, word, doc = _pairs(row, singles < len(keys) - 1)
+            pair = (before << 32) | word
+            distinct, at = np.unique(pair, return_inverse=True)
+            place = places(names[distinct >> 32], names[distinct & 0xFFFFFFFF])[at]
             n = np.array(row["sizes"], np.float64)
-            wanted = np.array(row["target"], bool)[doc] if len(doc) else np.zeros(0, bool)
-            place = np.searchsorted(pairs, pair)
-            own_pair, own_word, own_before = _own(pair, doc), _own(word, doc), _own(pair >> 32, doc)
+            wanted = np.array(row["target"], bool)[doc]
+            own_pair, own_word, own_before = _own(pair, doc), _own(word, doc), _own(before, doc)
             loss = []
             for side in (0, 1):
                 left_out = np.ones(len(doc)) if side == 0 else wanted.astype(np.float64)
                 scale = totals[1] / max(totals[0], 1) if side == 0 else 1.0
                 total = (totals[side] - left_out * n[doc]) * scale
-                single = ((words[side][word] - left_out * own_word) * scale + 1) / (total + words.shape[1])
-                both = (held[side][place] - left_out * own_pair) * scale
-                context = (before[side][pair >> 32] - left_out * own_before) * scale
+                alone, both, context = (np.maximum(held[side][where] - left_out * own, 0) * scale for where, own in (
+                    (singles[word], own_word), (place, own_pair), (contexts[before], own_before)))
+                single = (alone + extra) / (total + extra * n_known)
                 loss.append(-np.log((both + PRIOR * single) / (context + PRIOR)))
             ids += row["ids"]
             sizes.append(n)
@@ -147,8 +211,7 @@ def _score(words: np.ndarray, before: np.ndarray):
     return run
 
 
-def domain_scores(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  min_share: float = MIN_SHARE) -> DataFrame:
+def domain_scores(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the text, with ``n_words`` and ``score``; higher is closer to the target.
 
     ``target`` holds the ids of the target documents.  The score is NULL for
@@ -157,33 +220,23 @@ def domain_scores(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", te
     """
     rows = with_row_id(docs.drop("n_words", "score"), id_col)
     slim = rows.select("_id", F.col(text_col).alias("_text"))
-    counts = slim.mapInArrow(_word_counts, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    counts = stored(counts, "word-counts")
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    frequent = counts.where(F.col("count") >= max(2.0, min_share * total)).select("word").toArrow()
-    vocabulary = np.sort(frequent["word"].to_numpy().view(np.uint64))
-
-    wanted = rows.select("_id", id_col).join(target.select(F.col(target.columns[0]).alias(id_col)).distinct(), id_col) \
-        .select("_id", F.lit(True).alias("target"))
-    blocks = stored(slim.mapInArrow(_encode(vocabulary), "_id long, words binary").join(wanted, "_id", "left")
-                    .select("_id", F.coalesce("target", F.lit(False)).alias("target"), "words")
-                    .mapInArrow(_blocks, "block long, ids array<long>, target array<boolean>, sizes array<long>, words binary"),
-                    "word-blocks")
-    each = stored(blocks.mapInArrow(_pair_counts, "block long, pair long, all long, target long"), "block-pairs")
-    model = each.groupBy("pair").agg(F.sum("all").alias("all"), F.sum("target").alias("target"))
-    model = stored(model, "pair-counts")
-
-    def singles(column) -> np.ndarray:
-        """Counts by word number: at most 1 / min_share words, whatever the corpus."""
-        found = model.groupBy(column.alias("w")).agg(F.sum("all").alias("all"), F.sum("target").alias("target")).toArrow()
-        out = np.zeros((2, len(vocabulary) + FIRST_WORD), np.int64)
-        for side, name in enumerate(("all", "target")):
-            out[side][found["w"].to_numpy()] = found[name].to_numpy()
-        return out
-
-    words, before = singles(F.col("pair").bitwiseAND(0xFFFFFFFF)), singles(F.shiftright("pair", 32))
-    scored = (each.select("block", "pair").join(model, "pair").groupBy("block").cogroup(blocks.groupBy("block"))
-              .applyInArrow(_score(words, before), "_id long, n_words long, score double"))
+    # stored, so that its size is known and a small one does not cause a shuffle of the texts
+    wanted = stored(rows.select("_id", id_col).join(target.select(F.col(target.columns[0]).alias(id_col)).distinct(), id_col)
+                    .select("_id", F.lit(True).alias("target")), "target-ids")
+    blocks = stored(slim.join(wanted, "_id", "left").select("_id", F.coalesce("target", F.lit(False)).alias("target"), "_text")
+                    .mapInArrow(_blocks, "block long, ids array<long>, target array<boolean>, sizes array<long>, "
+                                         "vocabulary binary, words binary"), "word-blocks")
+    words = stored(blocks.mapInArrow(_word_counts, "block long, word long, all long, target long").groupBy("word")
+                   .agg(F.sum("all").alias("all"), F.sum("target").alias("target"), F.min("block").alias("block")), "word-counts")
+    n_all, n_target, n_known = words.agg(F.sum("all"), F.sum("target"), F.count_if(F.col("all") > 1)).first()
+    once = words.where("all = 1").select("block", "word")
+    counts = (blocks.groupBy("block").cogroup(once.groupBy("block"))
+              .applyInArrow(_counts(max(MIN_PARTS, (n_all or 0) // PART_WORDS)),
+                            "block long, part long, keys binary, all binary, target binary")
+              .groupBy("part").applyInArrow(_summed, "block long, keys binary, all binary, target binary"))
+    score = _score((n_all or 0, n_target or 0), n_known + 2)  # with the unknown word and the start of a text
+    scored = (counts.groupBy("block").cogroup(blocks.groupBy("block"))
+              .applyInArrow(score, "_id long, n_words long, score double"))
     return rows.drop(text_col).join(scored, "_id").drop("_id")
 
 

@@ -213,6 +213,14 @@ def test_target_domain_scores_higher_on_documents_left_out(spark):
     assert min(score[i] for i in range(200, 400, 2)) > max(score[i] for i in range(201, 400, 2))  # none of these was a target
 
 
+def test_words_rare_in_a_large_corpus_tell_domains_apart(spark):
+    common = " ".join(f"w{k % 50}" for k in range(1000))  # made-up texts that differ in their last word only
+    docs = table(spark, [f"{common} {'theirs' if i % 2 else 'ours'}" for i in range(12)] + [common] * 300)
+    target = docs.where("doc_id < 10 and doc_id % 2 = 0").select("doc_id")
+    score = {r["doc_id"]: r["score"] for r in domain_scores.domain_scores(docs, target).collect()}
+    assert score[10] > score[11]  # neither was a target
+
+
 OPERATORS = {
     "near duplicates": lambda d: near_duplicates.similar_documents(d),
     "one of each": lambda d: near_duplicates.one_of_each_group(d),
