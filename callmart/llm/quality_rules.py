@@ -1,11 +1,10 @@
 """Quality rules for web text: repetition inside a text and boilerplate lines across documents.
 
-A line that many documents of one host carry, in different surroundings, is
-boilerplate: menus, licence notes, cookie banners.  Such lines are removed,
-and a document left with little text of its own is rejected.  Copies of a
-document share their lines too, but always between the same neighbours, so
-they do not make its lines boilerplate; removing copies is another operator's
-work.
+A line that many documents of one host carry is boilerplate: menus, licence
+notes, cookie banners.  Such lines are removed, and a document left with
+little text of its own is rejected.  Copies of a document share their lines
+too, so all documents with the same words count as one here; removing copies
+is another operator's work.
 """
 
 from __future__ import annotations
@@ -18,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callmart.llm.storage import keeping_columns, stored, with_row_id
-from callmart.llm.words import BASE, chunks, gram_hashes, mix, range_hashes, span_hashes, utf8, word_spans
+from callmart.llm.words import chunks, gram_hashes, mix, range_hashes, span_hashes, utf8, word_spans
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-LINE_DOCUMENTS = 20  # a line in more documents of a host, and ...
+LINE_DOCUMENTS = 20  # a line in more different documents of a host, and ...
 LINE_SHARE = 0.002  # ... in more than this share of them, is boilerplate
 MAX_REMOVED_PERCENT = 50
 
@@ -59,7 +58,7 @@ def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return again, later
 
 
-def _measure(raw: np.ndarray, at: np.ndarray) -> tuple[list[np.ndarray], tuple[np.ndarray, ...]]:
+def _measure(raw: np.ndarray, at: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, tuple[np.ndarray, ...]]:
     starts, ends, first = word_spans(raw, at)
     words = span_hashes(raw, starts, ends)
     lower = span_hashes(raw, starts, ends, lower=True)
@@ -85,24 +84,20 @@ def _measure(raw: np.ndarray, at: np.ndarray) -> tuple[list[np.ndarray], tuple[n
     measures = [np.diff(first), _per_text(points[ends] - points[starts], first), _per_text(_SYMBOL[raw], at),
                 _per_text(later, bounds), _per_text(covered, first)]
 
-    # normalised lines: lower-cased words; with each, the lines around it
-    line = range_hashes(lower, low, high)
-    before, after = np.zeros_like(line), np.zeros_like(line)
-    before[1:], after[:-1] = np.where(owner[1:] == owner[:-1], line[:-1], 0), np.where(owner[1:] == owner[:-1], line[1:], 0)
-    return [m.astype(np.int64) for m in measures], (line, mix(before * np.uint64(BASE) + after), high - low, bounds)
+    # normalised lines and texts: lower-cased words
+    return ([m.astype(np.int64) for m in measures], range_hashes(lower, first[:-1], first[1:]),
+            (range_hashes(lower, low, high), high - low, bounds))
 
 
 def _measured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, last, raw, at in chunks(batch["_text"]):
-            measures, (line, around, size, bounds) = _measure(raw, at)
-            lines = pa.StructArray.from_arrays(
-                [pa.array(line.view(np.int64)), pa.array(around.view(np.int64)), pa.array(size.astype(np.int64))],
-                ["line", "around", "words"])
+            measures, content, (line, size, bounds) = _measure(raw, at)
+            lines = pa.StructArray.from_arrays([pa.array(line.view(np.int64)), pa.array(size.astype(np.int64))], ["line", "words"])
             yield pa.RecordBatch.from_arrays(
-                [batch["_id"][first:last], batch["_host"][first:last], *map(pa.array, measures),
+                [batch["_id"][first:last], batch["_host"][first:last], pa.array(content.view(np.int64)), *map(pa.array, measures),
                  pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), lines)],
-                ["_id", "_host", *MEASURES, "lines"])
+                ["_id", "_host", "_content", *MEASURES, "lines"])
 
 
 def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,21 +126,21 @@ def _judge(rows: DataFrame, text_col: str, host_col: str) -> tuple[DataFrame, Da
                        F.col(text_col).alias("_text"))
     kinds = ", ".join(f"{m} long" for m in MEASURES)
     texts = stored(slim.mapInArrow(
-        _measured, f"_id long, _host string, {kinds}, lines array<struct<line: long, around: long, words: long>>"), "text-measures")
-    lines = texts.select("_id", "_host", F.explode("lines").alias("l")).select("_id", "_host", "l.*")
-    hosts = texts.groupBy("_host").agg(F.count(F.lit(1)).alias("documents"))
+        _measured, f"_id long, _host string, _content long, {kinds}, lines array<struct<line: long, words: long>>"), "text-measures")
+    lines = texts.select("_id", "_host", "_content", F.explode("lines").alias("l")).select("_id", "_host", "_content", "l.*")
+    hosts = texts.select("_host", "_content").distinct().groupBy("_host").agg(F.count(F.lit(1)).alias("documents"))
     # a line counts once a document: its copies inside one are that document's own repetition
-    once = lines.groupBy("_id", "_host", "line").agg(F.min("around").alias("around"), F.sum("words").alias("words"))
+    once = lines.groupBy("_id", "_host", "line").agg(F.min("_content").alias("_content"), F.sum("words").alias("words"))
     limit = F.greatest(F.lit(LINE_DOCUMENTS), F.col("documents") * F.lit(LINE_SHARE))
-    common = stored(once.groupBy("_host", "line", "around").agg(F.count(F.lit(1)).alias("uses"))
-                    .groupBy("_host", "line").agg(F.sum("uses").alias("uses"), F.count(F.lit(1)).alias("places"))
-                    .where(F.col("places") > LINE_DOCUMENTS).join(hosts, "_host")
-                    .where(F.least("uses", "places") > limit).select("_host", "line"), "common-lines")
+    common = stored(once.select("_host", "line", "_content").distinct()
+                    .groupBy("_host", "line").agg(F.count(F.lit(1)).alias("uses"))
+                    .where(F.col("uses") > LINE_DOCUMENTS).join(hosts, "_host")
+                    .where(F.col("uses") > limit).select("_host", "line"), "common-lines")
     removed = once.join(common, ["_host", "line"])
     lost = removed.groupBy("_id").agg(F.sum("words").alias("n_removed_words"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     depleted = 100 * F.col("n_removed_words") > MAX_REMOVED_PERCENT * F.col("n_words")
-    verdicts = (texts.drop("lines", "_host").join(lost, "_id", "left").fillna(0, ["n_removed_words"])
+    verdicts = (texts.drop("lines", "_host", "_content").join(lost, "_id", "left").fillna(0, ["n_removed_words"])
                 .withColumn("base_failed", failed).withColumn("kept", ~(failed | depleted)))
     return verdicts, removed.select("_id", "line")
 
@@ -155,7 +150,7 @@ def judge_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     ``n_removed_words`` stand in boilerplate lines.  A NULL text has no words
     and fails; NULL hosts count as one host.  Repeated rows are judged each
-    by itself and count as separate documents.
+    by itself; texts with the same words count once in what makes a line boilerplate.
     """
     made = [*MEASURES, "n_removed_words", "base_failed", "kept"]
     rows = with_row_id(docs.drop(*made), id_col)

@@ -139,6 +139,18 @@ def test_boilerplate_lines_go_and_copies_stay(spark):
     assert not any(i in kept for i in range(120, 180))
 
 
+def test_boilerplate_of_several_lines_goes(spark):
+    own = lambda i: " ".join(f"w{i}x{j}" for j in range(60))  # made-up words
+    menu, footer = "Home\nNews and weather\nContact", "Terms of use\nPrivacy\nAll rights reserved"
+    texts = [f"{own(i)}\n{menu}\n{own(i + 1000)}\n{footer}" for i in range(60)]
+    texts += [f"{' '.join(own(i).split()[:55])}\n" + "\n".join(own(k) for k in (9000, 9001, 9002)) for i in range(100, 160)]
+    docs = table(spark, texts)
+    kept = texts_of(quality_rules.clean_texts(docs))
+    assert kept == {i: f"{own(i)}\n{own(i + 1000)}" for i in range(60)}  # the others are mostly a shared block
+    removed = {r["doc_id"]: r["n_removed_words"] for r in quality_rules.judge_texts(docs).collect()}
+    assert removed == {i: 12 if i < 60 else 180 for i in range(120)}
+
+
 def test_ids_equal_the_library(spark, sf001):
     docs = sample(spark, sf001).select("text").unionByName(table(spark, TEXTS).select("text"))
     texts = [r[0] or "" for r in docs.collect()]
