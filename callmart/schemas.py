@@ -52,6 +52,9 @@ IVR_STEPS = _struct(
     ("billing_account_id", _S),
 )
 
+# Which call records reached the warehouse when; a call's modules and steps come with it.
+IVR_DELIVERIES = _struct(("ivr_id", _L), ("delivered_at", _TS))
+
 IVR_SOURCES = {"ivr_calls": IVR_CALLS, "ivr_modules": IVR_MODULES, "ivr_steps": IVR_STEPS}
 
 # Natural keys of the sources: rows equal on these columns are copies of one record.

@@ -12,7 +12,7 @@ import duckdb
 import pandas as pd
 
 TABLES = [
-    "ivr_calls", "ivr_modules", "ivr_steps", "estudiantes", "pagos", "certificados",
+    "ivr_calls", "ivr_modules", "ivr_steps", "ivr_deliveries", "estudiantes", "pagos", "certificados",
     "profesores", "cursos", "bootcamps", "empleados",
 ]
 
