@@ -108,10 +108,33 @@ def stage_table(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     return spark.read.schema(df.schema).parquet(path), path
 
 
+def _kind(spark: SparkSession, name: str) -> str | None:
+    """``VIEW``, ``EXTERNAL``, ``MANAGED``, or None if nothing has that name."""
+    return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+
+
+def show_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create or replace view ``name``; a table of that name makes way."""
+    if _kind(spark, name) not in (None, "VIEW"):
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+
 def point_table(name: str, written: DataFrame, path: str) -> None:
-    """Make table ``name`` read the staged folder ``path`` from now on."""
+    """Make table ``name`` read the staged folder ``path`` from now on.
+
+    A table published before with the same columns only changes its location,
+    so readers find it at every moment.
+    """
     spark = written.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    kind = _kind(spark, name)
+    if kind == "EXTERNAL" and spark.table(name).schema == written.schema \
+            and not any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+        return
+    if kind:
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
     spark.catalog.createTable(name, path=path, source="parquet", schema=written.schema)
 
 

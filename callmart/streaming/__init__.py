@@ -8,10 +8,10 @@ disappears when its first module arrives; an earlier call's recall flag turns
 on when a later call arrives).  So each job is one streaming query whose
 ``foreachBatch``:
 
-1. appends the batch's new distinct rows to state tables in shared storage,
-   all partitioned by the UTC start day of the call they belong to, subtracting
-   rows already stored, so a replayed batch adds nothing; modules and steps
-   whose call is still unknown wait in tables of their own until it arrives;
+1. adds the batch's rows to state tables in shared storage, all partitioned
+   by the UTC start day of the call they belong to; rows of a replayed batch are
+   stored again and count once; modules and steps whose call is still unknown
+   wait in tables of their own until it arrives;
 2. takes the start days the batch can change (days of its calls and of the
    calls that received modules or steps, and for the 24-hour flags the days
    either side of them);
@@ -31,8 +31,12 @@ the last committed batch.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping
+import uuid
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Condition, Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +51,7 @@ from callmart.operators.neighbours import recall_flags
 from callmart.plans.mart import build_summary
 from callmart.schemas import IVR_CALLS, IVR_MODULES, IVR_STEPS
 from callmart.session import reliable_checkpoint, scratch_path
+from callmart.sources.ledger import read_or_empty
 
 NULL_DAY = -1  # day partition of calls without a start
 
@@ -85,11 +90,17 @@ def _day(ts: str = "start_date") -> F.Column:
 
 
 class LogState:
-    """Deduplicated copies of the three logs in shared storage, by the call's start day.
+    """Copies of the three logs in shared storage, by the call's start day.
 
-    ``waiting_modules`` and ``waiting_steps`` hold the rows that came before
-    their call.  They are copied to the call's day when it arrives; the waiting
-    tables are only ever appended to, so a failure cannot lose rows from them.
+    Every batch is a folder of its own, so a repeated batch repeats rows; all
+    outputs count those once.  ``waiting_modules`` and ``waiting_steps`` hold
+    the rows that came before their call.  They are copied to the call's day
+    when it arrives; the waiting tables are only ever appended to, so a failure
+    cannot lose rows from them.
+
+    Batches may be applied from several threads.  Only one that brings modules
+    or steps of a call from elsewhere is stored while no other is, and ``alone``
+    keeps apart outputs that share days.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -103,64 +114,104 @@ class LogState:
             "waiting_modules": IVR_MODULES,
             "waiting_steps": IVR_STEPS,
         }
-        for name, schema in self.schemas.items():
-            self._append(spark.createDataFrame([], schema), name)
+        self.showing = Lock()
+        self.shown: set[str] = set()
+        self._free, self._busy, self._storing = Condition(), set(), 0
+        self._folders: dict[str, dict[int, set[str]]] = {}
+        for name in ("calls", "modules", "steps"):
+            self._folders[name] = defaultdict(set)
+            self._find(name, self.read(name))
+        self._waiting = {name for name in ("modules", "steps") if not self.read(f"waiting_{name}").isEmpty()}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _find(self, name: str, rows: DataFrame) -> None:
+        """Remember the day folders that ``rows`` are read from."""
+        folders = {file.rpartition("/")[0] for file in rows.inputFiles()}
+        with self._free:
+            for folder in folders:
+                self._folders[name][int(folder.rpartition("_day=")[2])].add(folder)
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.schemas[name]).parquet(self.path(name))
+        return read_or_empty(self.spark, self.path(name), self.schemas[name]).select(*self.schemas[name].names)
 
     def on(self, name: str, days: list[int]) -> DataFrame:
-        """Stored rows of the calls that started on ``days``; other days are not read."""
-        return self.read(name).where(F.col("_day").isin(days))
-
-    def _append(self, rows: DataFrame, name: str) -> None:
-        writer = rows.write.mode("append")
-        if "_day" in rows.columns:
-            writer = writer.partitionBy("_day")
-        writer.parquet(self.path(name))
-
-    def _append_new(self, rows: DataFrame, stored: DataFrame, name: str) -> None:
-        """Append the rows not in ``stored`` (compared on every column, NULLs equal).
-
-        The file list of the stored table is fixed when the job is planned, so a
-        retried task never sees this job's own output.
-        """
-        self._append(rows.subtract(stored.select(*rows.columns)), name)
+        """Stored rows of the calls that started on ``days``; other days are neither listed nor read."""
+        with self._free:
+            folders = sorted(folder for day in days for folder in self._folders[name].get(day, ()))
+        if not folders:
+            return self.spark.createDataFrame([], self.schemas[name])
+        return self.spark.read.schema(self.schemas[name]).option("basePath", self.path(name)).parquet(*folders) \
+            .select(*self.schemas[name].names)
 
     def add(self, calls: DataFrame, modules: DataFrame, steps: DataFrame) -> list[int]:
-        """Store a batch of log rows, skipping those already stored.
+        """Store a batch of log rows.
 
         Returns the start days of the calls that the batch brought or gave
         modules or steps to.
         """
         calls = calls.withColumn("_day", _day())
         here = calls.select("ivr_id", "_day").distinct()
-        late = modules.select("ivr_id").unionByName(steps.select("ivr_id")).distinct() \
-            .join(here, "ivr_id", "left_anti").persist()
-        some_late = not late.isEmpty()
-        known = here
-        if some_late:
-            earlier = self.read("calls").select("ivr_id", "_day").join(late, "ivr_id", "left_semi")
-            # checkpointed, because Spark rebuilds a cached frame when a table it reads is written
-            known = here.unionByName(reliable_checkpoint(earlier.distinct()))
-        known = known.persist()
-        days = sorted(r[0] for r in known.select("_day").distinct().collect())
-        # all three logs are written at once; each write leaves out what is stored, so a failed batch can be repeated
-        writes = [(calls, self.on("calls", days), "calls")]
-        for name, rows in (("modules", modules), ("steps", steps)):
-            waiting = self.read(f"waiting_{name}")
-            arrived = rows.unionByName(waiting.join(here, "ivr_id", "left_semi"))
-            writes.append((arrived.join(known, "ivr_id"), self.on(name, days), name))
+        children = modules.select("ivr_id").unionByName(steps.select("ivr_id")).distinct()
+        met = {r._day for r in here.join(children, "ivr_id", "full").select("_day").distinct().collect()}
+        some_late = None in met  # modules or steps of a call that is not in this batch
+        with self._turn(alone=some_late):
+            known = here
             if some_late:
-                writes.append((rows.join(known, "ivr_id", "left_anti"), waiting, f"waiting_{name}"))
-        with ThreadPoolExecutor(len(writes)) as pool:
-            list(pool.map(lambda write: self._append_new(*write), writes))
-        known.unpersist()
-        late.unpersist()
-        return days
+                late = children.join(here, "ivr_id", "left_anti")
+                earlier = reliable_checkpoint(self.read("calls").select("ivr_id", "_day").join(late, "ivr_id", "left_semi").distinct())
+                known = here.unionByName(earlier)
+                met |= {r._day for r in earlier.select("_day").distinct().collect()}
+            # all logs are written at once
+            batch = f"batch=b-{uuid.uuid4().hex[:16]}"
+            writes = [(calls, "calls")]
+            for name, rows in (("modules", modules), ("steps", steps)):
+                arrived = rows
+                if name in self._waiting:
+                    arrived = rows.unionByName(self.read(f"waiting_{name}").join(here, "ivr_id", "left_semi"))
+                writes.append((arrived.join(known, "ivr_id"), name))
+                if some_late:
+                    writes.append((rows.join(known, "ivr_id", "left_anti"), f"waiting_{name}"))
+            with ThreadPoolExecutor(len(writes)) as pool:
+                list(pool.map(lambda write: self._store(*write, batch), writes))
+            if some_late:
+                self._waiting = {"modules", "steps"}
+        return sorted(met - {None})
+
+    @contextmanager
+    def _turn(self, alone: bool) -> Iterator[None]:
+        """Store beside other batches, or with ``alone`` while no other does."""
+        with self._free:
+            self._free.wait_for(lambda: self._storing == 0 if alone else self._storing >= 0)
+            self._storing += -1 if alone else 1
+        try:
+            yield
+        finally:
+            with self._free:
+                self._storing -= -1 if alone else 1
+                self._free.notify_all()
+
+    def _store(self, rows: DataFrame, name: str, batch: str) -> None:
+        path = f"{self.path(name)}/{batch}"
+        if "_day" in rows.columns:
+            rows.select(*self.schemas[name].names).write.partitionBy("_day").parquet(path)
+            self._find(name, self.spark.read.schema(self.schemas[name]).parquet(path))
+        else:
+            rows.write.parquet(path)
+
+    @contextmanager
+    def alone(self, days: list[int]) -> Iterator[None]:
+        """Wait until no other thread works on the output of any of ``days``, and keep others off them."""
+        with self._free:
+            self._free.wait_for(lambda: self._busy.isdisjoint(days))
+            self._busy |= set(days)
+        try:
+            yield
+        finally:
+            with self._free:
+                self._busy -= set(days)
+                self._free.notify_all()
 
 
 def _split(batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -182,14 +233,12 @@ def _replace_days(result: DataFrame, out: str) -> None:
      .partitionBy("_day").parquet(out))
 
 
-def _show_as_table(spark: SparkSession, folder: str, table: str) -> None:
-    """Let catalog table ``table`` show the maintained ``folder`` and its latest files."""
-    if spark.catalog.tableExists(table):
-        location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
-        if location and location.data_type.removeprefix("file:").lstrip("/") == folder.removeprefix("file:").lstrip("/"):
-            spark.catalog.refreshTable(table)
-            return
-    sources.point_table(table, spark.read.parquet(folder), folder)
+def _show_as_table(state: LogState, folder: str, table: str) -> None:
+    """Let catalog view ``table`` show the maintained ``folder``, always with its latest files and without ``_day``."""
+    if table not in state.shown:
+        columns = ", ".join(f"`{name}`" for name in state.spark.read.parquet(folder).columns if name != "_day")
+        sources.show_view(state.spark, table, f"SELECT {columns} FROM parquet.`{folder}`")
+        state.shown.add(table)
 
 
 def _logs_on(state: LogState, days: list[int]) -> list[DataFrame]:
@@ -243,20 +292,22 @@ def apply_batch(state: LogState, output: str, calls: DataFrame, modules: DataFra
                 steps: DataFrame, out: str, table: str | None = None) -> list[int]:
     """Store one batch of log rows and refresh the output days it can change.
 
-    ``table``, when given, is the catalog table that shows the output; its
-    last column ``_day`` is the start day it is partitioned by.
+    ``table``, when given, is the catalog view that shows the output.
 
-    Idempotent: applying the same rows again stores nothing new and rewrites
-    the same days with the same rows.  Returns the refreshed days.
+    Idempotent: applying the same rows again rewrites the same days with the
+    same rows.  Batches may be applied from several threads, in any order.
+    Returns the refreshed days.
     """
     builder, neighbours, _ = _OUTPUTS[output]
     days = state.add(calls, modules, steps)
     if neighbours:
         days = _with_neighbours(days)
     if days:
-        _replace_days(builder(state, days), out)
+        with state.alone(days):
+            _replace_days(builder(state, days), out)
         if table:
-            _show_as_table(state.spark, out, table)
+            with state.showing:
+                _show_as_table(state, out, table)
     return days
 
 
@@ -271,7 +322,7 @@ def start_maintenance(spark: SparkSession, output: str, folders: Mapping[str, st
     ``work`` is a folder in shared storage for the checkpoint, the state and
     the output (``<work>/output``, partitioned by UTC start day).  Restarting
     with the same ``work`` resumes where the last run stopped.  ``table`` names a
-    catalog table to show the output in.
+    catalog view to show the output in.
     """
     logs = _OUTPUTS[output][2]
     streams = {

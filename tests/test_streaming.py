@@ -83,9 +83,9 @@ def test_deliveries_read_only_their_days(spark, sf0001, tmp_path):
         upserter.apply(rest, modules.limit(0), steps.limit(0))
         assert summary_rows(upserter.table()) == expected_summary(sf0001)
         assert summary_rows(spark.table("ivr_summary").drop("_day")) == expected_summary(sf0001)
-    plan = streaming._summary_for(upserter.state, [20240202])._jdf.queryExecution().executedPlan().toString()
-    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
-    assert scans and all(re.search(r"PartitionFilters: \[[^]]*_day", line) for line in scans)
+    read = streaming._summary_for(upserter.state, [20240202]).inputFiles()
+    assert {re.search(r"_day=(-?\d+)", file)[1] for file in read} == {"20240201", "20240202", "20240203"}
+    assert len(spark.table("ivr_summary").columns) == 20
 
 
 def test_days_beside_the_last_day():
