@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from callmart import schemas
+from callmart.sources.delimited import read_csv
 
 
 def table_path(base: str, name: str) -> str:
@@ -28,28 +29,14 @@ def load(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
     ``fmt`` is ``parquet`` or ``csv``.  CSV files need a header line; their
     timestamps are read as UTC instants in ISO form, and text is kept byte for
-    byte (no trimming); quoted text may hold line breaks and doubled quotes, so
-    a file is read by one task: deliver large logs in many files.  A malformed
-    row fails the load.
+    byte (no trimming); quoted text may hold line breaks and doubled quotes.
+    Large files are read by many tasks.  A malformed row fails the load.
     """
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    if fmt == "csv":
-        reader = (
-            reader.option("header", "true")
-            .option("mode", "FAILFAST")
-            .option("enforceSchema", "false")
-            .option("multiLine", "true")
-            .option("escape", '"')
-            .option("nullValue", "\u0000")
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
-        )
-    elif fmt != "parquet":
-        raise ValueError(f"unsupported source format {fmt!r}")
-    df = reader.format(fmt).load(path)
+    if fmt == "csv" and schema is not None:
+        return read_csv(spark, path, schema)
+    if fmt != "parquet":
+        raise ValueError(f"unsupported source format {fmt!r}, or CSV without a schema")
+    df = (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
     if schema is not None:
         df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     return df

@@ -54,6 +54,23 @@ def test_csv_text_is_kept(spark, tmp_path):
         sources.load(spark, str(tmp_path / "y.csv"), schema, "csv").collect()
 
 
+def test_one_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    # made-up texts with quotes and line breaks, one longer than several ranges
+    texts = [None if i % 11 == 0 else "" if i % 7 == 0 else f'{i} says ""hi""\n\n,"\r\n' * (i % 5) + "x" for i in range(3000)]
+    texts[1234] = 'a "long" text\n' * 900
+    with open(tmp_path / "big.csv", "w", encoding="utf-8", newline="") as file:
+        file.write("id,text\r\n")
+        for i, text in enumerate(texts):
+            file.write(f"{i}," + ("" if text is None else '"' + text.replace('"', '""') + '"') + ("\r\n" if i % 2 else "\n"))
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType())])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        rows = sources.load(spark, str(tmp_path / "big.csv"), schema, "csv")
+        assert dict(map(tuple, rows.collect())) == dict(enumerate(texts))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_omitted_course_flag_gets_its_default(spark, sf0001, tmp_path):
     for name in ("estudiantes", "pagos", "certificados", "profesores", "bootcamps", "empleados", "cursos"):
         table = spark.read.parquet(f"{sf0001}/{name}.parquet")
