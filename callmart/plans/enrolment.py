@@ -305,6 +305,11 @@ def _flag_rows(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return out
 
 
+def _at_fault() -> Column:
+    """Whether a flagged row breaks a rule by itself, references left aside."""
+    return reduce(lambda a, b: a | b, [F.col(f"r_{r}") for r in RULES if r != "foreign_key"])
+
+
 def _accepted_keys(flagged: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Keys of the rows that pass every rule, references included.
 
@@ -318,11 +323,9 @@ def _accepted_keys(flagged: dict[str, DataFrame]) -> dict[str, DataFrame]:
     when a round rejects nothing new.  Each round is one join and one count,
     with the rejected set checkpointed to keep lineage short.
     """
-    row_rules = ["r_primary_key", "r_not_null", "r_unique", "r_check", "r_varchar", "r_type"]
     nodes, edges = [], []
     for name, df in flagged.items():
-        ok = ~reduce(lambda a, b: a | b, [F.col(r) for r in row_rules])
-        cand = df.where(ok)
+        cand = df.where(~_at_fault())
         nodes.append(cand.select(F.lit(name).alias("t"), F.col(PK[name]).cast("long").alias("k")))
         for child, col, parent in schemas.FOREIGN_KEYS:
             if child == name:
@@ -409,6 +412,43 @@ def enrolment_validated_load(spark: SparkSession, base: str) -> DataFrame:
     return validated_load(spark, _tables(spark, base) | {"cursos": column_default(spark, base)})
 
 
+def rejection_causes(tables: dict[str, DataFrame]) -> DataFrame:
+    """For each key with a rejected row, the nearest row at fault: ``table_name, row_id, distance, cause_table, cause_id``.
+
+    A row is at fault if it breaks a rule by itself or names a parent that
+    doesn't exist; it is its own cause at distance 0.  Other rejected rows fell
+    with a parent.  The search goes from the rows at fault to their children,
+    level by level, so each row is met first on its shortest way; among equally
+    near causes the smallest (table, id) counts.
+    """
+    rows = []
+    for name, df in _flag_rows(tables).items():
+        key = F.col(PK[name]).cast("long").alias("row_id")
+        parents = [F.struct(F.lit(parent).alias("parent"), F.col(col).cast("long").alias("parent_id"))
+                   for child, col, parent in schemas.FOREIGN_KEYS if child == name]
+        rows.append(df.select(F.lit(name).alias("table_name"), key, _at_fault().alias("faulty"), F.array(*parents).alias("parents")))
+    every = reliable_checkpoint(_union(rows).where(F.col("row_id").isNotNull()))
+    node = ["table_name", "row_id"]
+    references = reliable_checkpoint(every.select(*node, F.explode("parents").alias("p")).select(*node, "p.*")
+                                     .where(F.col("parent_id").isNotNull()).distinct())
+    to_parent = every.select(F.col("table_name").alias("parent"), F.col("row_id").alias("parent_id")).distinct()
+    dangling = references.join(to_parent, ["parent", "parent_id"], "left_anti").select(*node)
+    level = reliable_checkpoint(every.where("faulty").select(*node).unionByName(dangling).distinct().select(
+        *node, F.lit(0).cast("long").alias("distance"), F.struct(F.col("table_name").alias("cause_table"), F.col("row_id").alias("cause_id")).alias("cause")))
+    found = level
+    while not level.isEmpty():
+        above = level.select(F.col("table_name").alias("parent"), F.col("row_id").alias("parent_id"), "distance", "cause")
+        level = reliable_checkpoint(references.join(above, ["parent", "parent_id"]).join(found.select(*node), node, "left_anti")
+                                    .groupBy(*node).agg((F.min("distance") + 1).alias("distance"), F.min("cause").alias("cause")))
+        found = reliable_checkpoint(found.unionByName(level))
+    return found.select(*node, "distance", "cause.*")
+
+
+def enrolment_rejection_causes(spark: SparkSession, base: str) -> DataFrame:
+    """Trace every row that the validated load rejects to the nearest faulty row, to show which repairs matter."""
+    return rejection_causes(_tables(spark, base) | {"cursos": column_default(spark, base)})
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _MONTO_SQL = ("CASE WHEN regexp_full_match(trim(monto), '[+-]?[0-9]+(\\.[0-9]+)?') "

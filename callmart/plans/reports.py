@@ -8,13 +8,13 @@ and returns one DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callmart import sources
 from callmart.functions import SENTINELS, date_id, epoch_micros, is_known, utc_hour, vdn_group
 from callmart.operators.flatten import (
-    build_detail, distinct_calls, distinct_modules, distinct_steps, matched_steps,
+    distinct_calls, distinct_modules, distinct_steps, matched_steps,
 )
 from callmart.operators.indicators import (
     LOOKUP_BY_DNI, LOOKUP_BY_PHONE, LOOKUP_OK, OUTAGE_MODULE, call_indicators,
@@ -189,19 +189,18 @@ def calls_without_modules(spark: SparkSession, base: str) -> DataFrame:
 def detail_grain_check(spark: SparkSession, base: str) -> DataFrame:
     """Detail rows against matched steps, childless modules and childless calls."""
     calls, modules, steps = _ivr(spark, base)
-    c = distinct_calls(calls, [])
-    m = distinct_modules(modules)
-    s = distinct_steps(steps)
-    detail_rows = build_detail(calls, modules, steps).select(F.lit("detail_rows").alias("k"))
-    matched = matched_steps(c, m, s).select(F.lit("matched_steps").alias("k"))
-    m_live = m.join(c.select("ivr_id"), "ivr_id", "left_semi")
-    childless_m = m_live.join(s.select("ivr_id", "module_sequece"), ["ivr_id", "module_sequece"],
-                              "left_anti").select(F.lit("childless_modules").alias("k"))
-    childless_c = c.join(m.select("ivr_id"), "ivr_id", "left_anti") \
-        .select(F.lit("childless_calls").alias("k"))
-    every = detail_rows.unionByName(matched).unionByName(childless_m).unionByName(childless_c)
-    names = ["detail_rows", "matched_steps", "childless_modules", "childless_calls"]
-    return every.agg(*[F.count_if(F.col("k") == n).alias(n) for n in names])
+    key = ["ivr_id", "module_sequece"]
+    per_module = distinct_steps(steps, by_module=True).groupBy(*key).agg(F.count(F.lit(1)).alias("_steps"))
+    n = F.coalesce("_steps", F.lit(0))
+    per_call = distinct_modules(modules, columns=[]).join(per_module, key, "left").groupBy("ivr_id").agg(
+        F.sum(F.greatest(n, F.lit(1))).alias("_rows"), F.sum(n).alias("_matched"), F.count_if(n == 0).alias("_childless"))
+    found = distinct_calls(calls, []).join(per_call, "ivr_id", "left")
+
+    def total(rows: Column) -> Column:
+        return F.coalesce(F.sum(rows), F.lit(0)).cast("long")
+
+    return found.agg(total(F.coalesce("_rows", F.lit(1))).alias("detail_rows"), total(F.col("_matched")).alias("matched_steps"),
+                     total(F.col("_childless")).alias("childless_modules"), F.count_if(F.col("_rows").isNull()).alias("childless_calls"))
 
 
 def call_interval_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -366,12 +365,12 @@ def billing_account_call_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def previous_call_gap(spark: SparkSession, base: str) -> DataFrame:
     """Each call's previous call from the same number and the gap in seconds."""
-    return previous_in_sequence(_calls(spark, base, "phone_number", "start_date"))
+    return previous_in_sequence(_ivr(spark, base)[0])
 
 
 def recall_chains(spark: SparkSession, base: str) -> DataFrame:
     """Chains of a number's calls, each starting within 24 hours of the one before."""
-    return chains(_calls(spark, base, "phone_number", "start_date"))
+    return chains(_ivr(spark, base)[0])
 
 
 def top_repeat_callers(spark: SparkSession, base: str, top: int = 100) -> DataFrame:

@@ -1,6 +1,8 @@
 """Constraint audits and the validated load on small made-up enrolment rows."""
 
+import collections
 import datetime as dt
+import json
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -92,6 +94,28 @@ def test_validated_load_over_the_tables(spark, sf0001):
         assert accepted[name].count() + rejected.where(F.col("table_name") == name).count() == df.count()
 
 
+def test_rejected_rows_are_traced_to_the_nearest_fault(spark, sf0001):
+    tables = enrolment._tables(spark, sf0001)
+    _, rejected, _ = enrolment.validate(tables)
+    present = {(name, r[0]) for name, df in tables.items() for r in df.select(enrolment.PK[name]).collect()}
+    parents, level = collections.defaultdict(set), {}
+    for r in rejected.collect():
+        row, node = json.loads(r.row_json), (r.table_name, r.row_id)
+        named = {(parent, row[column]) for child, column, parent in schemas.FOREIGN_KEYS if child == r.table_name and row.get(column) is not None}
+        parents[node] |= named
+        if set(r.reasons) - {"foreign_key"} or named - present:
+            level[node] = node
+    expected, distance = {}, 0
+    while level:
+        expected |= {node: (distance, *cause) for node, cause in level.items()}
+        distance += 1
+        ahead = {node: [level[p] for p in named if p in level] for node, named in parents.items() if node not in expected}
+        level = {node: min(causes) for node, causes in ahead.items() if causes}
+    assert expected.keys() == parents.keys()
+    found = enrolment.enrolment_rejection_causes(spark, sf0001).collect()
+    assert len(found) == len(expected) and {(r.table_name, r.row_id): tuple(r)[2:] for r in found} == expected
+
+
 def test_student_deduplication_keeps_one_row_per_id(spark, sf001):
     raw = enrolment._tables(spark, sf001)["estudiantes"]
     cur = enrolment.student_deduplication(spark, sf001)

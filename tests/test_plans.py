@@ -61,6 +61,25 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     assert "IsNotNull(start_date)" in scan
 
 
+@pytest.mark.parametrize(("job", "column"), [(mart.customer_document, "document_identification"), (mart.customer_phone, "customer_phone"),
+                                             (mart.billing_account, "billing_account_id")])
+def test_identity_picks_group_known_steps_once(spark, sf0001, no_broadcast, job, column):
+    plan = _plan(job(spark, sf0001))
+    filters = [line for line in plan.splitlines() if "Filter " in line]
+    assert any(f"NOT {column}#" in line and "IN (UNKNOWN,DESCONOCIDO)" in line for line in filters)  # right above the scan
+    assert plan.count("min(struct(") == 2 * plan.count("partial_min(struct(") == 2
+    assert "LeftOuter" not in plan
+
+
+def test_neighbour_jobs_deduplicate_once(spark, sf0001, no_broadcast):
+    for job in (reports.previous_call_gap, reports.recall_chains):
+        assert "hashpartitioning(ivr_id" not in _plan(job(spark, sf0001))  # no layout by call id before the one by number
+
+
+def test_grain_check_reads_each_log_once(spark, sf0001, no_broadcast):
+    assert _plan(reports.detail_grain_check(spark, sf0001)).count("FileScan parquet") == 3
+
+
 def test_identity_graph_has_no_pairs_of_a_shared_key(spark, sf0001):
     from callmart import sources
 
