@@ -117,6 +117,8 @@ ESTUDIANTES = _struct(
     ("id_bootcamp", _L), ("pais", _S), ("email", _S), ("telefono", _S), ("direccion", _S),
     ("ciudad", _S), ("id_pago", _L), ("estado", _S),
 )
+# Change log of the students: each row as it was loaded, or the student deleted.
+ESTUDIANTES_CAMBIOS = T.StructType([*_struct(("id_cambio", _L), ("cargado_en", _TS), ("borrado", T.BooleanType())).fields, *ESTUDIANTES.fields])
 PROFESORES = _struct(
     ("id_profesor", _L), ("nombres", _S), ("apellidos", _S), ("pais", _S), ("cursos", _S),
     ("id_curso", _L), ("email", _S), ("telefono", _S), ("direccion", _S), ("ciudad", _S),
