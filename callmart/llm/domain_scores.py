@@ -3,14 +3,16 @@
 Two bigram models with one vocabulary and the same smoothing are counted, one
 over the target documents and one over all documents, the latter scaled to the
 size of the former.  A document's score is the mean over its words of the log
-probability under the target model less that under the background model.  Its
+probability under the target model less that under the background model.  The
+end of a text counts among what can follow a word, but is not scored.  Its
 own counts are left out of both models, so target documents gain nothing from
 having been counted.
 
 Every word seen more than once has its own place in the models; one seen once
 tells nothing about other documents and counts as unknown.  Vocabulary and
 counts grow with the corpus and stay in Spark: each block of documents numbers
-its own words, and receives just the counts of the words and pairs it holds.
+its own words and sends the short keys of its words and pairs, in order, to be
+summed; back come just the counts, in the same order.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +33,7 @@ PRIOR = 50.0  # weight, in words, of the single-word model in the pair model
 BLOCK_WORDS = 1_000_000
 PART_WORDS = 1_000_000  # of the corpus, for each part that its counts are summed in
 MIN_PARTS = 1024
+SPARE_BITS = 20  # a key is so much longer than the corpus needs that one in a million pairs shares its key with another
 
 UNKNOWN, START, ANY, FIRST_WORD = 0, 1, 2, 3
 
@@ -36,17 +41,20 @@ UNKNOWN, START, ANY, FIRST_WORD = 0, 1, 2, 3
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for about ``BLOCK_WORDS`` words of documents, named by its first document.
 
-    ``vocabulary`` holds the hashes of its distinct words, and ``words`` their
-    places there, from ``FIRST_WORD`` on, as compressed unsigned 32-bit integers.
+    ``vocabulary`` holds the hashes of its distinct words, the most frequent
+    first, and ``words`` their places there, compressed.
     """
     ids, target, sizes, words = [], [], [], []
 
     def row() -> pa.RecordBatch:
-        vocabulary, place = np.unique(np.concatenate(words), return_inverse=True)
+        vocabulary, place, count = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)
+        order = np.argsort(-count, kind="stable")
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
         return pa.record_batch([
             pa.array([ids[0]]), pa.array([ids], pa.list_(pa.int64())), pa.array([target], pa.list_(pa.bool_())),
-            pa.array([sizes], pa.list_(pa.int64())), pa.array([vocabulary.tobytes()], pa.binary()),
-            pa.array([pa.compress((place + FIRST_WORD).astype("<u4").tobytes(), "zstd", asbytes=True)], pa.binary()),
+            pa.array([sizes], pa.list_(pa.int64())), pa.array([vocabulary[order].tobytes()], pa.binary()),
+            pa.array([_packed(rank[place])], pa.binary()),
         ], ["block", "ids", "target", "sizes", "vocabulary", "words"])
 
     for batch in batches:
@@ -64,8 +72,7 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _numbers(row: dict) -> np.ndarray:
-    size = 4 * sum(row["sizes"])
-    return np.frombuffer(pa.decompress(row["words"], size, "zstd", asbytes=True) if size else b"", "<u4").astype(np.int64)
+    return _unpacked(row["words"]).astype(np.int64) + FIRST_WORD
 
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,75 +88,87 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], ["block", "word", "all", "target"])
 
 
-def _names(row: dict) -> np.ndarray:
-    """What each word number of a block stands for, the same in all blocks."""
-    return np.concatenate([np.arange(FIRST_WORD, dtype=np.uint64), np.frombuffer(row["vocabulary"], np.uint64)])
+def _packed(values: np.ndarray) -> bytes:
+    """Unsigned 64-bit integers, compressed byte by byte: first all lowest bytes, at the end all highest."""
+    return zstandard.compress(np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
 
 
-def _keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """The key of each pair's count; with ``ANY`` on one side, that of the other side alone."""
-    return mix(mix(before + np.uint64(1)) * np.uint64(BASE) + word)
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
-def _pairs(row: dict, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(word before, word, document)`` for each word of a block; numbers that are not ``known`` become ``UNKNOWN``."""
-    word = np.where(known, np.arange(len(known)), UNKNOWN)[_numbers(row)]
-    sizes = np.array(row["sizes"], np.int64)
-    before = np.empty_like(word)
-    before[1:] = word[:-1]
-    first = np.cumsum(sizes) - sizes
-    before[first[sizes > 0]] = START
-    return before, word, np.repeat(np.arange(len(sizes)), sizes)
+class Block:
+    """The words of a block as places among its ``keys``, the ascending keys of all counts that it needs.
 
+    ``pair`` and ``word`` hold, for each word of the block, the places of the
+    counts of the pair that it ends and of the word alone; ``before`` that of
+    the word before it, or of the start of a text.
+    """
 
-def _ranges(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The bytes of ``values`` between each bound and the next."""
-    at = (bounds * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(np.ascontiguousarray(values))])
-
-
-def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
-
+    def __init__(self, row: dict, once: np.ndarray, bits: int):
+        """``once``: the words that the block has and that occur nowhere else; ``bits``: length of a key."""
+        vocabulary = np.frombuffer(row["vocabulary"], np.int64)
+        names = np.concatenate([np.arange(FIRST_WORD, dtype=np.uint64), vocabulary.view(np.uint64)])
+        number = np.arange(len(names))
+        number[FIRST_WORD:][np.isin(vocabulary, once)] = UNKNOWN
+        word = number[_numbers(row)]
+        self.sizes = np.array(row["sizes"], np.int64)
+        self.doc = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.target = np.array(row["target"], bool)
+        first = (np.cumsum(self.sizes) - self.sizes)[self.sizes > 0]
+        before = np.empty_like(word)
+        before[1:] = word[:-1]
+        before[first] = START
+        pair, at = np.unique((before << 32) | word, return_inverse=True)
+        keys = np.concatenate([_keys(names[pair >> 32], names[pair & 0xFFFFFFFF], bits),
+                               _keys(np.full_like(names, ANY), names[number], bits)])
+        self.keys, place = np.unique(keys, return_inverse=True)
+        alone = place[len(pair):]
+        self.pair, self.word, self.before, self.first = place[:len(pair)][at], alone[word], alone[before], first
+
+    def counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """How often each key occurs, in all documents and in those of the target."""
+        place = np.concatenate([self.pair, self.word, self.before[self.first]])
+        wanted = self.target[np.concatenate([self.doc, self.doc, self.doc[self.first]])]
+        return np.bincount(place, minlength=len(self.keys)), np.bincount(place[wanted], minlength=len(self.keys))
+
+
+def _keys(before: np.ndarray, word: np.ndarray, bits: int) -> np.ndarray:
+    """The key of each pair's count, or with ``ANY`` before it, of the word's own count."""
+    return mix(mix(before + np.uint64(1)) * np.uint64(BASE) + word) >> np.uint64(64 - bits)
+
+
+def _counts(bits: int, n_parts: int):
+    """The keys and counts of a block in ``n_parts`` ranges of keys."""
+    width = 2**bits // n_parts + 1
 
-def _counts(n_parts: int):
-    """How often a block has each pair, each word, and each word before another, in ``n_parts`` ranges of keys."""
     def run(blocks: pa.Table, once: pa.Table) -> pa.Table:
-        """``once``: the words that the block has and that occur nowhere else."""
-        out = []
+        out = {"block": [], "part": [], "keys": [], "all": [], "target": []}
         for row in blocks.to_pylist():
-            names = _names(row)
-            before, word, doc = _pairs(row, ~np.isin(names.view(np.int64), once["word"].to_numpy()))
-            wanted = np.array(row["target"], bool)[doc]
-            found = []
-            for left, right in ((before, word), (np.full_like(word, ANY), word), (before, np.full_like(word, ANY))):
-                pair, place = np.unique((left << 32) | right, return_inverse=True)
-                found.append((_keys(names[pair >> 32], names[pair & 0xFFFFFFFF]), np.bincount(place, minlength=len(pair)),
-                              np.bincount(place[wanted], minlength=len(pair))))
-            key, every, target = map(np.concatenate, zip(*found, strict=True))
-            order = np.argsort(key)
-            part, first = np.unique(key[order] // np.uint64(2**64 // n_parts + 1), return_index=True)
-            bounds = np.append(first, len(key))
-            out.append(pa.table({
-                "block": np.full(len(part), row["block"]), "part": part.astype(np.int64), "keys": _ranges(key[order], bounds),
-                "all": _ranges(every[order].astype("<u4"), bounds), "target": _ranges(target[order].astype("<u4"), bounds)}))
-        return pa.concat_tables(out)
+            block = Block(row, once["word"].to_numpy(), bits)
+            every, target = block.counts()
+            part, first = np.unique(block.keys // np.uint64(width), return_index=True)
+            for p, a, b in zip(part.tolist(), first.tolist(), np.append(first[1:], len(block.keys)).tolist(), strict=True):
+                steps = np.diff(block.keys[a:b], prepend=np.uint64(p * width))
+                for name, value in zip(out, (row["block"], p, _packed(steps), _packed(every[a:b]), _packed(target[a:b])),
+                                       strict=True):
+                    out[name].append(value)
+        return pa.table(out, pa.schema([("block", pa.int64()), ("part", pa.int64()), ("keys", pa.binary()),
+                                        ("all", pa.binary()), ("target", pa.binary())]))
     return run
 
 
 def _summed(part: pa.Table) -> pa.Table:
-    """The counts of a range of keys over all blocks, for each block that has them.
-
-    What occurs once is left out: nothing of it remains when a document's own counts are taken out.
-    """
-    keys = _joined(part["keys"], "<u8")
-    distinct, place = np.unique(keys, return_inverse=True)
-    every, target = (np.bincount(place, _joined(part[c], "<u4"), len(distinct)).astype(np.int64) for c in ("all", "target"))
-    again = every[place] > 1
-    ends = np.cumsum([len(k) // 8 for k in part["keys"].to_pylist()])
-    bounds = np.append(0, np.cumsum(again)[ends - 1])
-    return pa.table({"block": part["block"], "keys": _ranges(keys[again], bounds),
-                     "all": _ranges(every[place][again], bounds), "target": _ranges(target[place][again], bounds)})
+    """The counts of a range of keys over all blocks, for each block in the order of its own keys."""
+    keys = [np.cumsum(_unpacked(k), dtype=np.uint64) for k in part["keys"].to_pylist()]
+    ends = np.cumsum([len(k) for k in keys])[:-1]
+    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    out = part.select(["block", "part"])
+    for name in ("all", "target"):
+        found = np.concatenate([_unpacked(c) for c in part[name].to_pylist()])
+        total = np.bincount(place, found, len(distinct)).astype(np.int64)[place]
+        out = out.append_column(name, pa.array([_packed(c) for c in np.split(total, ends)], pa.binary()))
+    return out
 
 
 def _own(keys: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -164,50 +183,37 @@ def _own(keys: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return out
 
 
-def _score(totals: tuple[int, int], n_known: int):
+def _score(totals: tuple[int, int], n_known: int, bits: int):
     """``totals``: words in (all, target) documents; ``n_known``: distinct words of the models."""
     # each word counts as seen once more, or less where all of these would outweigh the target's own words
     extra = min(1.0, max(totals[1], 1) / n_known)
 
     def run(counts: pa.Table, blocks: pa.Table) -> pa.Table:
-        keys = _joined(counts["keys"], "<u8")
-        order = np.argsort(keys)
-        keys = np.append(keys[order], np.uint64(2**64 - 1))
-        held = np.stack([np.append(_joined(counts[c], "<i8")[order], 0) for c in ("all", "target")]).astype(np.float64)
-
-        def places(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-            """Where the counts of these pairs are; the last place, of count 0, for those without."""
-            wanted = _keys(before, word)
-            place = np.searchsorted(keys, wanted)
-            return np.where(keys[place] == wanted, place, len(keys) - 1)
-
-        ids, scores, sizes = [], [], []
+        """``counts``: those of the block's keys by part, and a row for each of its words that occur nowhere else."""
+        once = counts["word"].drop_null().to_numpy()
+        parts = counts.filter(pc.is_valid(counts["part"])).sort_by("part")
+        held = [np.concatenate([np.zeros(0, np.uint64), *map(_unpacked, parts[c].to_pylist())]).astype(np.float64)
+                for c in ("all", "target")]
+        out = []
         for row in blocks.to_pylist():
-            names = _names(row)
-            any_word = np.full_like(names, ANY)
-            singles, contexts = places(any_word, names), places(names, any_word)
-            before, word, doc = _pairs(row, singles < len(keys) - 1)
-            pair = (before << 32) | word
-            distinct, at = np.unique(pair, return_inverse=True)
-            place = places(names[distinct >> 32], names[distinct & 0xFFFFFFFF])[at]
-            n = np.array(row["sizes"], np.float64)
-            wanted = np.array(row["target"], bool)[doc]
-            own_pair, own_word, own_before = _own(pair, doc), _own(word, doc), _own(before, doc)
+            block = Block(row, once, bits)
+            doc, n = block.doc, block.sizes.astype(np.float64)
+            own_pair, own_word = _own(block.pair, doc), _own(block.word, doc)
+            own_before = np.roll(own_word, 1)
+            own_before[block.first] = 1
             loss = []
             for side in (0, 1):
-                left_out = np.ones(len(doc)) if side == 0 else wanted.astype(np.float64)
+                left_out = np.ones(len(doc)) if side == 0 else block.target[doc].astype(np.float64)
                 scale = totals[1] / max(totals[0], 1) if side == 0 else 1.0
                 total = (totals[side] - left_out * n[doc]) * scale
-                alone, both, context = (np.maximum(held[side][where] - left_out * own, 0) * scale for where, own in (
-                    (singles[word], own_word), (place, own_pair), (contexts[before], own_before)))
+                alone, both, context = ((held[side][place] - left_out * own) * scale for place, own in (
+                    (block.word, own_word), (block.pair, own_pair), (block.before, own_before)))
                 single = (alone + extra) / (total + extra * n_known)
                 loss.append(-np.log((both + PRIOR * single) / (context + PRIOR)))
-            ids += row["ids"]
-            sizes.append(n)
-            scores.append(np.bincount(doc, loss[0] - loss[1], len(n)))
-        size = np.concatenate(sizes)
-        return pa.table({"_id": pa.array(ids, pa.int64()), "n_words": size.astype(np.int64),
-                         "score": pa.array(np.concatenate(scores) / np.maximum(size, 1), mask=size == 0)})
+            score = np.bincount(doc, loss[0] - loss[1], len(n)) / np.maximum(n, 1)
+            out.append(pa.table({"_id": pa.array(row["ids"], pa.int64()), "n_words": block.sizes,
+                                 "score": pa.array(score, mask=n == 0)}))
+        return pa.concat_tables(out)
     return run
 
 
@@ -230,13 +236,14 @@ def domain_scores(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", te
                    .agg(F.sum("all").alias("all"), F.sum("target").alias("target"), F.min("block").alias("block")), "word-counts")
     n_all, n_target, n_known = words.agg(F.sum("all"), F.sum("target"), F.count_if(F.col("all") > 1)).first()
     once = words.where("all = 1").select("block", "word")
+    bits = min(64, (n_all or 0).bit_length() + SPARE_BITS)
     counts = (blocks.groupBy("block").cogroup(once.groupBy("block"))
-              .applyInArrow(_counts(max(MIN_PARTS, (n_all or 0) // PART_WORDS)),
+              .applyInArrow(_counts(bits, max(MIN_PARTS, (n_all or 0) // PART_WORDS)),
                             "block long, part long, keys binary, all binary, target binary")
-              .groupBy("part").applyInArrow(_summed, "block long, keys binary, all binary, target binary"))
-    score = _score((n_all or 0, n_target or 0), n_known + 2)  # with the unknown word and the start of a text
-    scored = (counts.groupBy("block").cogroup(blocks.groupBy("block"))
-              .applyInArrow(score, "_id long, n_words long, score double"))
+              .groupBy("part").applyInArrow(_summed, "block long, part long, all binary, target binary"))
+    scored = (counts.unionByName(once, allowMissingColumns=True).groupBy("block").cogroup(blocks.groupBy("block"))
+              .applyInArrow(_score((n_all or 0, n_target or 0), n_known + 1, bits),  # with the unknown word
+                            "_id long, n_words long, score double"))
     return rows.drop(text_col).join(scored, "_id").drop("_id")
 
 

@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import math
 import random
 import re
 import zlib
@@ -233,6 +234,38 @@ def test_words_rare_in_a_large_corpus_tell_domains_apart(spark):
     assert score[10] > score[11]  # neither was a target
 
 
+def expected_scores(texts, target, prior=domain_scores.PRIOR):
+    """Each text's score, counting both models anew without that text."""
+    split = {i: [w.translate(LOWER) for w in WORD.findall(t or "")] for i, t in texts.items()}
+    seen = collections.Counter(w for words in split.values() for w in words)
+    split = {i: [w if seen[w] > 1 else None for w in words] for i, words in split.items()}
+    n_known = sum(n > 1 for n in seen.values()) + 1
+    size = sum(map(len, split.values())), sum(len(split[i]) for i in target)
+    extra = min(1.0, max(size[1], 1) / n_known)
+    scores = {}
+    for doc, words in split.items():
+        loss = []
+        for ids, scale in ((split, size[1] / max(size[0], 1)), (target, 1.0)):
+            others = [split[i] for i in ids if i != doc and split[i]]
+            single = collections.Counter(w for o in others for w in o)
+            pairs = collections.Counter(p for o in others for p in zip(["<start>", *o], o))
+            single["<start>"] = len(others)
+            total = sum(map(len, others)) * scale
+            loss.append([-math.log((pairs[a, b] * scale + prior * (single[b] * scale + extra) / (total + extra * n_known))
+                                   / (single[a] * scale + prior)) for a, b in zip(["<start>", *words], words)])
+        scores[doc] = (sum(loss[0]) - sum(loss[1])) / len(words) if words else None
+    return scores
+
+
+def test_domain_scores_equal_brute_force(spark):
+    pick = random.Random(9)
+    texts = TEXTS + [" ".join(pick.choice(["A", "b", "c", "Dd", "é", f"x{k}"]) for _ in range(pick.randrange(30))) for k in range(60)]
+    docs = table(spark, texts * 2).repartition(3)  # a block each
+    target = docs.where("doc_id % 3 = 0")
+    found = {r["doc_id"]: r["score"] for r in domain_scores.domain_scores(docs, target.select("doc_id")).collect()}
+    assert found == pytest.approx(expected_scores(texts_of(docs), [r["doc_id"] for r in target.collect()]), abs=1e-9)
+
+
 OPERATORS = {
     "near duplicates": lambda d: near_duplicates.similar_documents(d),
     "one of each": lambda d: near_duplicates.one_of_each_group(d),
