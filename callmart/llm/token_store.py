@@ -15,6 +15,7 @@ and from file to file.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -60,8 +61,6 @@ def train_dictionary(ids: list[bytes]) -> bytes:
 
 
 def _writer(folder: str, tokenizer: str, end_ids: tuple[int, ...], dictionary: bytes, width: int):
-    import hashlib
-
     head = MAGIC + hashlib.sha256(dictionary).digest() + np.int64(len(dictionary)).astype("<i8").tobytes() + dictionary
     end = pack(end_ids)
 
@@ -109,6 +108,8 @@ class TokenFile:
         if head[:8] != MAGIC:
             raise ValueError(f"{name} is no token file")
         dictionary = self.source.read_at(int.from_bytes(head[40:48], "little"), 48)
+        if hashlib.sha256(dictionary).digest() != head[8:40]:
+            raise ValueError(f"the dictionary of {name} is damaged")
         self.unpacker = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary)) if dictionary \
             else zstandard.ZstdDecompressor()
 

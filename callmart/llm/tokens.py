@@ -12,6 +12,7 @@ from __future__ import annotations
 import gc
 import json
 import os
+import re
 import sys
 from array import array
 from collections.abc import Iterator
@@ -20,7 +21,10 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-KEPT_PIECES = 400_000  # distinct pieces remembered by a worker before it starts afresh (about 80 MB)
+KEPT_PIECES = 400_000  # distinct pieces remembered by a worker, at most (about 80 MB)
+
+# letters whose lower case and composition depend on no neighbour, and ASCII marks after them but for the apostrophe
+_WORD_AND_MARKS = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 def tokenizer_path(name: str) -> str:
@@ -56,16 +60,25 @@ def no_cycle_search() -> Iterator[None]:
 
 
 class Pieces(dict):
-    """Packed ids by piece, filled on demand and emptied when it grows past ``KEPT_PIECES``."""
+    """Packed ids by piece, filled on demand.
+
+    Half of ``KEPT_PIECES`` fill up while the half before is still at hand, so
+    pieces that come again within that time are never forgotten.
+    """
 
     def __init__(self, encode):
         super().__init__()
         self.encode = encode
+        self.earlier: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= KEPT_PIECES:
+        ids = self.earlier.get(piece)
+        if ids is None:
+            ids = self.encode(piece)
+        if len(self) >= KEPT_PIECES // 2:
+            self.earlier = dict(self)
             self.clear()
-        self[piece] = ids = self.encode(piece)
+        self[piece] = ids
         return ids
 
 
@@ -95,7 +108,7 @@ class TextEncoder:
         if not text:
             return b""
         if self.apart:
-            return b"".join(map(self.pieces.__getitem__, text.split(" ")))
+            return b"".join(map(self.pieces.__getitem__, text.replace("\n", " ").split(" ")))
         if not self.spaced:
             return self.whole(text)
         first, *rest = text.split(" ")
@@ -120,10 +133,13 @@ class TextEncoder:
 
     def _word(self, piece: str) -> bytes:
         """Ids of a piece in a vocabulary that drops white space and lower-cases."""
-        stem, end = (piece, "") if piece[-1:] not in tuple(".,;:!?") else (piece[:-1], piece[-1:])
-        if stem.isascii() and stem.isalpha():
-            return pack(self._tokens(stem.lower()) + (self._tokens(end) if end else []))
-        return self.whole(piece)
+        found = _WORD_AND_MARKS.fullmatch(piece)
+        if not found:
+            return self.whole(piece)
+        word, marks = found.groups()
+        if marks:
+            return self.pieces[word] + self.pieces[marks]
+        return pack(self._tokens(word.lower().encode().decode("latin-1").translate(self.letters)))
 
 
 @lru_cache(maxsize=4)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from callmart.llm import bpe, domain_scores, near_duplicates, packing, quality_rules, repeats, token_store
 from callmart.llm.tokens import TextEncoder, pack, tokenizer_path
+from callmart.session import scratch_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -154,7 +155,10 @@ def test_boilerplate_of_several_lines_goes(spark):
 
 def test_ids_equal_the_library(spark, sf001):
     docs = sample(spark, sf001).select("text").unionByName(table(spark, TEXTS).select("text"))
-    texts = [r[0] or "" for r in docs.collect()]
+    # made-up texts: marks, line ends and white space of other kinds beside words, letters that combine or change length
+    odd = ["A,b $$$ x.\nB\n\n c", "É,È.\n ñ$$$ <|endoftext|>\n<|endoftext|>, a<|endoftext|>", "<|endoftext\n|>",
+           "it's don't' x' é,\u0301a ªº µ×÷ß ÿŸ", "a\r\nb\x85c\x1cd\x0b"]
+    texts = [r[0] or "" for r in docs.collect()] + odd
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         encoder = TextEncoder(tokenizer_path(name))
         assert all(encoder.encode(t) == encoder.whole(t) for t in texts)
@@ -266,7 +270,14 @@ def test_domain_scores_equal_brute_force(spark):
     assert found == pytest.approx(expected_scores(texts_of(docs), [r["doc_id"] for r in target.collect()]), abs=1e-9)
 
 
+def tokens_and_back(docs):
+    folder = scratch_path(docs.sparkSession, "tokens")
+    token_store.write_tokens(docs, folder, "word_bpe_49k.json", end_ids=(1,))
+    return token_store.read_tokens(docs.sparkSession, folder)
+
+
 OPERATORS = {
+    "tokens": tokens_and_back,
     "near duplicates": lambda d: near_duplicates.similar_documents(d),
     "one of each": lambda d: near_duplicates.one_of_each_group(d),
     "repeats": lambda d: repeats.without_repeats(d),
