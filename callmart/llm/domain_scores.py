@@ -44,7 +44,7 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ``vocabulary`` holds the hashes of its distinct words, the most frequent
     first, and ``words`` their places there, compressed.
     """
-    ids, target, sizes, words = [], [], [], []
+    ids, sizes, words = [], [], []
 
     def row() -> pa.RecordBatch:
         vocabulary, place, count = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)
@@ -52,21 +52,20 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = np.empty_like(order)
         rank[order] = np.arange(len(order))
         return pa.record_batch([
-            pa.array([ids[0]]), pa.array([ids], pa.list_(pa.int64())), pa.array([target], pa.list_(pa.bool_())),
-            pa.array([sizes], pa.list_(pa.int64())), pa.array([vocabulary[order].tobytes()], pa.binary()),
+            pa.array([ids[0]]), pa.array([ids], pa.list_(pa.int64())), pa.array([sizes], pa.list_(pa.int64())),
+            pa.array([vocabulary[order].tobytes()], pa.binary()),
             pa.array([_packed(rank[place])], pa.binary()),
-        ], ["block", "ids", "target", "sizes", "vocabulary", "words"])
+        ], ["block", "ids", "sizes", "vocabulary", "words"])
 
     for batch in batches:
         for first, last, raw, at in chunks(batch["_text"]):
             starts, ends, bounds = word_spans(raw, at)
             ids += batch["_id"][first:last].to_pylist()
-            target += batch["target"][first:last].to_pylist()
             sizes += np.diff(bounds).tolist()
             words.append(span_hashes(raw, starts, ends, lower=True))
             if sum(map(len, words)) >= BLOCK_WORDS:
                 yield row()
-                ids, target, sizes, words = [], [], [], []
+                ids, sizes, words = [], [], []
     if ids:
         yield row()
 
@@ -79,13 +78,10 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
             vocabulary = np.frombuffer(row["vocabulary"], np.int64)
-            word = _numbers(row) - FIRST_WORD
-            wanted = np.repeat(np.array(row["target"], bool), row["sizes"])
             yield pa.record_batch([
                 pa.array(np.full(len(vocabulary), row["block"])), pa.array(vocabulary),
-                pa.array(np.bincount(word, minlength=len(vocabulary)).astype(np.int64)),
-                pa.array(np.bincount(word[wanted], minlength=len(vocabulary)).astype(np.int64)),
-            ], ["block", "word", "all", "target"])
+                pa.array(np.bincount(_numbers(row) - FIRST_WORD, minlength=len(vocabulary)).astype(np.int64)),
+            ], ["block", "word", "all"])
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -105,16 +101,16 @@ class Block:
     the word before it, or of the start of a text.
     """
 
-    def __init__(self, row: dict, once: np.ndarray, bits: int):
-        """``once``: the words that the block has and that occur nowhere else; ``bits``: length of a key."""
+    def __init__(self, row: dict, marks: pa.Table, bits: int):
+        """``marks``: in ``once`` the words that occur only here, in ``chosen`` the target documents; ``bits``: length of a key."""
         vocabulary = np.frombuffer(row["vocabulary"], np.int64)
         names = np.concatenate([np.arange(FIRST_WORD, dtype=np.uint64), vocabulary.view(np.uint64)])
         number = np.arange(len(names))
-        number[FIRST_WORD:][np.isin(vocabulary, once)] = UNKNOWN
+        number[FIRST_WORD:][np.isin(vocabulary, marks["once"].drop_null().to_numpy())] = UNKNOWN
         word = number[_numbers(row)]
         self.sizes = np.array(row["sizes"], np.int64)
         self.doc = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        self.target = np.array(row["target"], bool)
+        self.target = np.isin(np.array(row["ids"], np.int64), marks["chosen"].drop_null().to_numpy())
         first = (np.cumsum(self.sizes) - self.sizes)[self.sizes > 0]
         before = np.empty_like(word)
         before[1:] = word[:-1]
@@ -142,10 +138,10 @@ def _counts(bits: int, n_parts: int):
     """The keys and counts of a block in ``n_parts`` ranges of keys."""
     width = 2**bits // n_parts + 1
 
-    def run(blocks: pa.Table, once: pa.Table) -> pa.Table:
+    def run(blocks: pa.Table, marks: pa.Table) -> pa.Table:
         out = {"block": [], "part": [], "keys": [], "all": [], "target": []}
         for row in blocks.to_pylist():
-            block = Block(row, once["word"].to_numpy(), bits)
+            block = Block(row, marks, bits)
             every, target = block.counts()
             part, first = np.unique(block.keys // np.uint64(width), return_index=True)
             for p, a, b in zip(part.tolist(), first.tolist(), np.append(first[1:], len(block.keys)).tolist(), strict=True):
@@ -189,14 +185,13 @@ def _score(totals: tuple[int, int], n_known: int, bits: int):
     extra = min(1.0, max(totals[1], 1) / n_known)
 
     def run(counts: pa.Table, blocks: pa.Table) -> pa.Table:
-        """``counts``: those of the block's keys by part, and a row for each of its words that occur nowhere else."""
-        once = counts["word"].drop_null().to_numpy()
+        """``counts``: those of the block's keys by part, and its marks."""
         parts = counts.filter(pc.is_valid(counts["part"])).sort_by("part")
         held = [np.concatenate([np.zeros(0, np.uint64), *map(_unpacked, parts[c].to_pylist())]).astype(np.float64)
                 for c in ("all", "target")]
         out = []
         for row in blocks.to_pylist():
-            block = Block(row, once, bits)
+            block = Block(row, counts, bits)
             doc, n = block.doc, block.sizes.astype(np.float64)
             own_pair, own_word = _own(block.pair, doc), _own(block.word, doc)
             own_before = np.roll(own_word, 1)
@@ -225,23 +220,25 @@ def domain_scores(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", te
     that share an id all are targets; each is scored by itself.
     """
     rows = with_row_id(docs.drop("n_words", "score"), id_col)
-    slim = rows.select("_id", F.col(text_col).alias("_text"))
-    # stored, so that its size is known and a small one does not cause a shuffle of the texts
-    wanted = stored(rows.select("_id", id_col).join(target.select(F.col(target.columns[0]).alias(id_col)).distinct(), id_col)
-                    .select("_id", F.lit(True).alias("target")), "target-ids")
-    blocks = stored(slim.join(wanted, "_id", "left").select("_id", F.coalesce("target", F.lit(False)).alias("target"), "_text")
-                    .mapInArrow(_blocks, "block long, ids array<long>, target array<boolean>, sizes array<long>, "
-                                         "vocabulary binary, words binary"), "word-blocks")
-    words = stored(blocks.mapInArrow(_word_counts, "block long, word long, all long, target long").groupBy("word")
-                   .agg(F.sum("all").alias("all"), F.sum("target").alias("target"), F.min("block").alias("block")), "word-counts")
-    n_all, n_target, n_known = words.agg(F.sum("all"), F.sum("target"), F.count_if(F.col("all") > 1)).first()
-    once = words.where("all = 1").select("block", "word")
+    blocks = stored(rows.select("_id", F.col(text_col).alias("_text"))
+                    .mapInArrow(_blocks, "block long, ids array<long>, sizes array<long>, vocabulary binary, words binary"),
+                    "word-blocks")
+    # only ids are joined with the target, so that its size never makes the texts move
+    wanted = rows.select("_id", id_col).join(target.select(F.col(target.columns[0]).alias(id_col)).distinct(), id_col).select("_id")
+    chosen = stored(blocks.select("block", F.inline(F.arrays_zip("ids", "sizes"))).withColumnRenamed("ids", "_id")
+                    .join(wanted, "_id").select("block", F.col("_id").alias("chosen"), "sizes"), "target-documents")
+    words = stored(blocks.mapInArrow(_word_counts, "block long, word long, all long").groupBy("word")
+                   .agg(F.sum("all").alias("all"), F.min("block").alias("block")), "word-counts")
+    n_all, n_known = words.agg(F.sum("all"), F.count_if(F.col("all") > 1)).first()
+    n_target = chosen.agg(F.sum("sizes")).first()[0]
+    marks = (words.where("all = 1").select("block", F.col("word").alias("once"))
+             .unionByName(chosen.drop("sizes"), allowMissingColumns=True))
     bits = min(64, (n_all or 0).bit_length() + SPARE_BITS)
-    counts = (blocks.groupBy("block").cogroup(once.groupBy("block"))
+    counts = (blocks.groupBy("block").cogroup(marks.groupBy("block"))
               .applyInArrow(_counts(bits, max(MIN_PARTS, (n_all or 0) // PART_WORDS)),
                             "block long, part long, keys binary, all binary, target binary")
               .groupBy("part").applyInArrow(_summed, "block long, part long, all binary, target binary"))
-    scored = (counts.unionByName(once, allowMissingColumns=True).groupBy("block").cogroup(blocks.groupBy("block"))
+    scored = (counts.unionByName(marks, allowMissingColumns=True).groupBy("block").cogroup(blocks.groupBy("block"))
               .applyInArrow(_score((n_all or 0, n_target or 0), n_known + 1, bits),  # with the unknown word
                             "_id long, n_words long, score double"))
     return rows.drop(text_col).join(scored, "_id").drop("_id")
