@@ -165,3 +165,26 @@ def chains(calls: DataFrame, hours: int = 24, phone: str = "phone_number",
             F.count(F.lit(1)).alias("calls"),
         )
     )
+
+
+def latest_before(events: DataFrame, versions: DataFrame, key: str, t: str, value: str,
+                  bucket_micros: int = DAY_MICROS) -> DataFrame:
+    """Add to each event the ``value`` of its key's latest version at or before ``t`` (NULL if there is none).
+
+    ``versions`` holds ``key``, ``t`` and ``value``, with one row per key and
+    instant.  ``t`` is a non-NULL long.  Events with a NULL key are left out.
+
+    Events and versions are laid in one order inside (key, bucket) partitions,
+    and each bucket takes over the last version of the earlier ones from a
+    table with one row per bucket, so a busy key is dealt to many tasks.
+    """
+    version = F.struct(F.col(t).alias("t"), F.col(value).alias("value"))
+    rows = (events.where(F.col(key).isNotNull()).withColumns({"_event": F.lit(True), "_version": F.lit(None)})
+            .unionByName(versions.select(key, t, version.alias("_version")), allowMissingColumns=True)
+            .withColumn("_bucket", F.floor(F.col(t) / F.lit(bucket_micros))))
+    inside = Window.partitionBy(key, "_bucket").orderBy(t).rangeBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.groupBy(key, "_bucket").agg(F.max("_version").alias("_last"))
+               .select(key, "_bucket", F.max("_last").over(earlier).alias("_carried")))
+    return (rows.withColumn("_version", F.max("_version").over(inside)).where("_event").join(carried, [key, "_bucket"])
+            .withColumn(value, F.coalesce("_version", "_carried")["value"]).drop("_event", "_version", "_bucket", "_carried"))
