@@ -7,9 +7,11 @@ Sorting every position of the corpus by ever longer prefixes is the textbook
 way, but nearly all positions turn out unique.  So the first rank, over
 prefixes of half the length, is taken only at positions that every longer
 string must contain: the smallest prefix hash among the starts inside it.  Two
-equal strings choose the same one.  Positions whose rank is unique drop out.
-The rest are ranked over the doubled length, by sorting the pairs of half-length ranks
-that lie half the length apart.
+equal strings choose the same one.  Spark sorts these ranks, and positions
+whose rank is unique drop out.  Every start left is ranked again over the
+doubled length: by the pair of its own half-length rank and the one half the
+length further on.  In the order of a second sort, all but the first start of
+each rank are repeats.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +28,7 @@ from callmart.llm.storage import keeping_columns, stored, with_row_id
 from callmart.llm.words import BASE, BASE_INVERSE, BYTE_KEY, chunks, mix, powers, range_hashes, utf8
 
 LENGTH = 100
-CLASS_ROWS = 20_000  # places sharing a half-length string that one task compares at once; larger classes are split
+CLASS_ROWS = 1_000  # places sharing a half-length string whose starts may be sorted by one task; larger classes are split
 _SPAN_BITS = 10  # a place is (first start << 10) | number of starts
 
 
@@ -90,85 +93,33 @@ def _places(length: int):
     return run
 
 
-def _contexts(length: int):
-    """Bytes around the places still open, one row each."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            raw, at = utf8(batch["_text"])
-            out: dict[str, list] = {k: [] for k in ("rank", "part", "parts", "_id", "place", "bytes")}
-            for i, (own, places) in enumerate(zip(batch["_id"].to_pylist(), batch["places"].to_pylist(), strict=True)):
-                for p in places:
-                    start, starts = p["place"] >> _SPAN_BITS, p["place"] & ((1 << _SPAN_BITS) - 1)
-                    out["rank"].append(p["rank"])
-                    out["parts"].append(parts := -(-p["members"] // CLASS_ROWS))
-                    out["part"].append(own % parts)
-                    out["_id"].append(own)
-                    out["place"].append(p["place"])
-                    out["bytes"].append(raw[at[i] + start:at[i] + start + starts - 1 + length].tobytes())
-            yield pa.record_batch([pa.array(out["rank"], pa.int64()), pa.array(out["part"], pa.int64()),
-                                   pa.array(out["parts"], pa.int64()), pa.array(out["_id"], pa.int64()),
-                                   pa.array(out["place"], pa.int64()), pa.array(out["bytes"], pa.binary())], list(out))
-    return run
+def _flat(lists: pa.ListArray) -> tuple[pa.StructArray, np.ndarray]:
+    """The entries of all lists, and where each list begins among them; a NULL list is empty."""
+    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    return lists.flatten(), np.concatenate([[0], np.cumsum(sizes)])
 
 
-def _whole_classes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Sorted rows in runs of about ``CLASS_ROWS`` or more that end where a class ends."""
-    kept: list[pa.RecordBatch] = []
-    for batch in batches:
-        kept.append(batch)
-        if sum(len(b) for b in kept) < CLASS_ROWS:
-            continue
-        rows = pa.Table.from_batches(kept)
-        rank, part = rows["rank"].to_numpy(), rows["part"].to_numpy()
-        cut = np.flatnonzero((rank[1:] != rank[:-1]) | (part[1:] != part[:-1]))
-        if len(cut):
-            yield rows[:int(cut[-1]) + 1]
-            kept = rows[int(cut[-1]) + 1:].to_batches()
-    if kept:
-        yield pa.Table.from_batches(kept)
-
-
-def _compare(length: int):
-    """Rank full-length strings among the places of each class.
-
-    Gives runs of starts whose string occurred earlier, and for classes that
-    are split over tasks the first start of each string, still to be compared.
-    """
+def _doubled_ranks(length: int):
+    """A row for each start in an open place, ranked by the pair of half-length ranks that make up its string."""
     half = length - length // 2
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_classes(batches):
-            if not len(rows):
-                continue
-            raw, at = utf8(rows["bytes"])
-            place, own = rows["place"].to_numpy(), rows["_id"].to_numpy()
-            starts = place & ((1 << _SPAN_BITS) - 1)
-            row = np.repeat(np.arange(len(rows)), starts)
-            shift = np.arange(len(row)) - np.repeat(np.cumsum(starts) - starts, starts)
-            ranks = _prefix_hashes(raw, length // 2)  # pairs of ranks, half the length apart
-            begin = at[:-1][row] + shift
-            pair = mix(ranks[begin] * np.uint64(BASE) + ranks[begin + half])
-            start = (place >> _SPAN_BITS)[row] + shift
-            order = np.lexsort((start, own[row], pair))
-            pair, start, row = pair[order], start[order], row[order]
-            doc = own[row]
-            new = np.ones(len(pair), bool)
-            new[1:] = pair[1:] != pair[:-1]
-            lead = np.maximum.accumulate(np.where(new, np.arange(len(pair)), 0))
-            repeat = (doc != doc[lead]) | (start != start[lead])
-            ask = new & (rows["parts"].to_numpy() > 1)[row]
-            again = np.lexsort((start[repeat], doc[repeat]))
-            d, s = doc[repeat][again], start[repeat][again]
-            edge = np.ones(len(d), bool)
-            edge[1:] = (d[1:] != d[:-1]) | (s[1:] > s[:-1] + 1)
-            at_edge = np.flatnonzero(edge)
-            last = np.append(at_edge[1:], len(d)) - 1 if len(d) else at_edge
-            yield pa.record_batch([
-                pa.array(np.concatenate([d[at_edge], doc[ask]])), pa.array(np.concatenate([s[at_edge], start[ask]])),
-                pa.array(np.concatenate([s[last] - s[at_edge] + 1, np.ones(int(ask.sum()), np.int64)])),
-                pa.array(np.concatenate([np.zeros(len(at_edge), np.int64), pair[ask].view(np.int64)]),
-                         mask=np.concatenate([np.ones(len(at_edge), bool), np.zeros(int(ask.sum()), bool)])),
-            ], ["_id", "start", "starts", "pair"])
+        for batch in batches:
+            ids = batch["_id"].to_numpy(zero_copy_only=False)
+            for first, last, raw, at in chunks(batch["_text"]):
+                places, bounds = _flat(batch["places"][first:last])
+                place, members = (places.field(c).to_numpy(zero_copy_only=False) for c in ("place", "members"))
+                text = np.repeat(np.arange(last - first), np.diff(bounds))
+                starts = place & ((1 << _SPAN_BITS) - 1)
+                row = np.repeat(np.arange(len(place)), starts)
+                start = (place >> _SPAN_BITS)[row] + np.arange(len(row)) - np.repeat(np.cumsum(starts) - starts, starts)
+                ranks = _prefix_hashes(raw, half)
+                begin = at[text[row]] + start
+                own, parts = ids[first:last][text], -(-members // CLASS_ROWS)
+                yield pa.record_batch([
+                    pa.array(mix(ranks[begin] * np.uint64(BASE) + ranks[begin + length - half]).view(np.int64)),
+                    pa.array(np.where(parts > 1, own % parts, -1)[row]), pa.array(own[row]), pa.array(start),
+                ], ["rank", "part", "_id", "start"])
     return run
 
 
@@ -178,13 +129,14 @@ def _cut(length: int, as_text: bool):
         for batch in batches:
             raw, at = utf8(batch["_text"])
             removed, spans, kept = [], [], []
-            for i, runs in enumerate(batch["_runs"].to_pylist()):
-                text = raw[at[i]:at[i + 1]]
-                if runs:
+            runs, bounds = _flat(batch["_runs"])
+            first, starts = (runs.field(c).to_numpy(zero_copy_only=False) for c in ("start", "starts"))
+            for i in range(len(batch)):
+                text, mine = raw[at[i]:at[i + 1]], slice(bounds[i], bounds[i + 1])
+                if bounds[i + 1] > bounds[i]:
                     edge = np.zeros(len(text) + 1, np.int64)
-                    for r in runs:
-                        edge[r["start"]] += 1
-                        edge[r["start"] + r["starts"] - 1 + length] -= 1
+                    np.add.at(edge, first[mine], 1)
+                    np.subtract.at(edge, first[mine] + starts[mine] - 1 + length, 1)
                     gone = np.cumsum(edge[:-1]) > 0
                     removed.append(int(gone.sum()))
                     spans.append(int((gone & ~np.append(False, gone[:-1])).sum()))
@@ -220,20 +172,18 @@ def repeated_runs(rows: DataFrame, length: int = LENGTH) -> DataFrame:
                       ((F.col("place") < 0) | F.col("repeat")).alias("settled")))
     ranked = stored(ranked, "repeated-places")
     open_places = (ranked.where(~F.col("settled")).groupBy("_id")
-                   .agg(F.collect_list(F.struct("rank", "place", "members")).alias("places")))
-    contexts = (rows.select("_id", "_text").join(open_places, "_id")
-                .mapInArrow(_contexts(length), "rank long, part long, parts long, _id long, place long, bytes binary")
-                .repartition("rank", "part").sortWithinPartitions("rank", "part"))
-    found = stored(contexts.mapInArrow(_compare(length), "_id long, start long, starts long, pair long"), "repeated-runs")
-    # strings of split classes: the first of each part, compared over all parts
-    first = F.min(F.struct("_id", "start")).over(Window.partitionBy("pair"))
-    across = (found.where(F.col("pair").isNotNull()).withColumn("first", first)
-              .where((F.col("first._id") != F.col("_id")) | (F.col("first.start") != F.col("start"))))
+                   .agg(F.collect_list(F.struct("place", "members")).alias("places")))
+    doubled = (rows.select("_id", "_text").join(open_places, "_id")
+               .mapInArrow(_doubled_ranks(length), "rank long, part long, _id long, start long"))
+    later = F.lag("_id").over(Window.partitionBy("rank", "part").orderBy("_id", "start")).isNotNull()
+    found = stored(doubled.withColumn("repeat", later).where(F.col("repeat") | (F.col("part") >= 0)), "repeated-starts")
+    # strings of split classes: the first of each part, ranked over all parts
+    later = F.lag("_id").over(Window.partitionBy("rank").orderBy("_id", "start")).isNotNull()
+    across = found.where(~F.col("repeat")).withColumn("repeat", later).where("repeat")
     whole = ranked.where("settled").select(
         "_id", F.shiftright("place", _SPAN_BITS).alias("start"),
         F.col("place").bitwiseAND((1 << _SPAN_BITS) - 1).alias("starts"))
-    return (whole.unionByName(found.where(F.col("pair").isNull()).drop("pair"))
-            .unionByName(across.select("_id", "start", "starts")))
+    return whole.unionByName(found.where("repeat").unionByName(across).select("_id", "start", F.lit(1).cast("long").alias("starts")))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text",

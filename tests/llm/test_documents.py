@@ -102,7 +102,7 @@ def without_repeats(texts, length):
     return out
 
 
-@pytest.mark.parametrize("class_rows", [20_000, 30])
+@pytest.mark.parametrize("class_rows", [1_000, 30])
 def test_repeated_passages_go(spark, monkeypatch, class_rows):
     monkeypatch.setattr(repeats, "CLASS_ROWS", class_rows)
     pick = random.Random(1)
