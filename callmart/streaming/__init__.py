@@ -354,11 +354,14 @@ def read_output(spark: SparkSession, work: str) -> DataFrame:
 
 def run_to_completion(spark: SparkSession, base: str, output: str, work: str | None = None,
                       table: str | None = None) -> DataFrame:
-    """Stream every log file of ``base`` (``<name>.parquet``) through the job and return its output."""
+    """Stream every log of ``base`` through the job and return its output.
+
+    Log ``<name>.parquet`` may be one file or a folder of files.
+    """
     work = work or scratch_path(spark, f"stream_{output}")
-    logs = _OUTPUTS[output][2]
-    q = start_maintenance(spark, output, {n: base for n in logs}, work,
-                          file_globs={n: f"{n}.parquet" for n in logs}, table=table)
+    # a pattern, because a stream refuses the plain path of a single file
+    logs = {n: f"{sources.table_path(base, n)[:-1]}[t]" for n in _OUTPUTS[output][2]}
+    q = start_maintenance(spark, output, logs, work, table=table)
     q.awaitTermination()
     return read_output(spark, work)
 

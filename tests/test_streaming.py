@@ -74,6 +74,15 @@ def test_many_small_batches(spark, sf0001, tmp_path, output, sql):
     assert_same(streaming.read_output(spark, work), sf0001, sql)
 
 
+@pytest.mark.parametrize("job,sql", [
+    (streaming.stream_calls_per_hour, streaming.CALLS_PER_HOUR_SQL),
+])
+def test_logs_kept_as_folders_of_files(spark, sf0001, tmp_path, job, sql):
+    for name in LOGS:
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_same(job(spark, str(tmp_path)), sf0001, sql)
+
+
 def test_deliveries_read_only_their_days(spark, sf0001, tmp_path):
     calls, modules, steps = sources.read_ivr(spark, sf0001)
     upserter = SummaryUpserter(spark, str(tmp_path))
