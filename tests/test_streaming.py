@@ -76,6 +76,7 @@ def test_many_small_batches(spark, sf0001, tmp_path, output, sql):
 
 @pytest.mark.parametrize("job,sql", [
     (streaming.stream_calls_per_hour, streaming.CALLS_PER_HOUR_SQL),
+    (streaming.stream_ivr_detail, mart.DETAIL_SQL),
 ])
 def test_logs_kept_as_folders_of_files(spark, sf0001, tmp_path, job, sql):
     for name in LOGS:
