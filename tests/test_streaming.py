@@ -84,6 +84,12 @@ def test_logs_kept_as_folders_of_files(spark, sf0001, tmp_path, job, sql):
     assert_same(job(spark, str(tmp_path)), sf0001, sql)
 
 
+def test_summary_of_logs_kept_as_folders_of_files(spark, sf0001, tmp_path):
+    for name in LOGS:
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert summary_rows(streaming.stream_ivr_summary(spark, str(tmp_path))) == expected_summary(sf0001)
+
+
 def test_deliveries_read_only_their_days(spark, sf0001, tmp_path):
     calls, modules, steps = sources.read_ivr(spark, sf0001)
     upserter = SummaryUpserter(spark, str(tmp_path))
