@@ -76,6 +76,7 @@ def test_many_small_batches(spark, sf0001, tmp_path, output, sql):
 
 @pytest.mark.parametrize("job,sql", [
     (streaming.stream_calls_per_hour, streaming.CALLS_PER_HOUR_SQL),
+    (streaming.stream_recall_flags, mart.REPEATED_PHONE_24H_SQL),
     (streaming.stream_outage_calls_15min, streaming.OUTAGE_CALLS_15MIN_SQL),
     (streaming.stream_ivr_detail, mart.DETAIL_SQL),
 ])
