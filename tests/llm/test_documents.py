@@ -88,6 +88,11 @@ def test_similar_documents_of_the_sample(spark, sf001):
     assert {r[0] for r in kept.select("doc_id").collect()} == {c for _, c, _ in expected.values()}
 
 
+def test_similar_documents_do_not_pass_through_the_driver(spark, sf001):
+    found = near_duplicates.similar_documents(sample(spark, sf001))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def without_repeats(texts, length):
     seen, out = set(), {}
     for i in sorted(texts):

@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from callmart.operators.components import SHARES, _arcs, connected_components
+from callmart.operators.components import SHARES, _arcs, _labels_of_labels, connected_components
 
 
 def test_components_match_union_find(spark):
@@ -58,3 +58,8 @@ def test_no_node_holds_all_arcs_of_a_key(spark):
     degrees = _arcs(edges, "id", ["key"]).groupBy("_d").count()
     most, arcs = degrees.agg(F.max("count"), F.sum("count")).first()
     assert most < SHARES + 3 * count / SHARES and arcs == count - 1
+
+
+def test_labels_do_not_pass_through_the_driver(spark):
+    step = spark.range(100).select("id", (F.col("id") % 7).alias("_l"))
+    assert "Broadcast" not in _labels_of_labels(step, "id")._jdf.queryExecution().executedPlan().toString()
