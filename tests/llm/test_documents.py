@@ -93,6 +93,14 @@ def test_similar_documents_do_not_pass_through_the_driver(spark, sf001):
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_texts_not_asked_for_stay_in_place(spark):
+    rows = spark.range(-50_000, 50_000).select(F.col("id").alias("_id"), F.lit("x").alias("_text"))
+    asked = rows.where("_id % 5 = 0").select("_id")
+    found = near_duplicates._likely_in(rows, asked)
+    assert found.columns == rows.columns
+    assert found.join(asked, "_id", "left_semi").count() == 20_000 and found.count() < 21_000
+
+
 def without_repeats(texts, length):
     seen, out = set(), {}
     for i in sorted(texts):
