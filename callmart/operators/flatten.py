@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callmart.functions import date_id
@@ -51,6 +51,32 @@ def distinct_steps(steps: DataFrame, by_module: bool = False) -> DataFrame:
     return steps.distinct()
 
 
+def modules_with_steps(modules: DataFrame, steps: DataFrame, deduplicate: bool = True) -> DataFrame:
+    """``ivr_id, module_sequece, _modules, _step``: each step with its module, each module without steps alone.
+
+    A join on both columns would lay the rows out by both, and a later join on
+    the call id would move them all again.  So both logs go through one shuffle
+    by call id, and each step takes its module from the rows sorted before it.
+    ``_modules`` is an array with one entry, or several if module rows share a key.
+    """
+    key = ["ivr_id", "module_sequece"]
+    module = F.struct(*[f.name for f in IVR_MODULES.fields if f.name not in key])
+    step = F.struct(*[f.name for f in IVR_STEPS.fields if f.name not in key])
+    rows = modules.select(*key, F.lit(False).alias("_is_step"), module.alias("_module")).unionByName(
+        steps.where(F.col("module_sequece").isNotNull()).select(*key, F.lit(True).alias("_is_step"), step.alias("_step")),
+        allowMissingColumns=True).repartition("ivr_id")
+    if deduplicate:
+        rows = rows.distinct()
+    w = Window.partitionBy(*key).orderBy("_is_step")
+    before = F.collect_list("_module").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    has_steps = F.max("_is_step").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return (
+        rows.select("*", before.alias("_before"), has_steps.alias("_has_steps"))
+        .where(F.when(F.col("_is_step"), F.size("_before") > 0).otherwise(~F.col("_has_steps")))
+        .select(*key, F.when(F.col("_is_step"), F.col("_before")).otherwise(F.array("_module")).alias("_modules"), "_step")
+    )
+
+
 def build_detail(calls: DataFrame, modules: DataFrame, steps: DataFrame,
                  deduplicate: bool = True) -> DataFrame:
     """Detail rows: each call left-joined to its modules, each module to its steps.
@@ -61,23 +87,15 @@ def build_detail(calls: DataFrame, modules: DataFrame, steps: DataFrame,
     keeps its source type, and UTC ``YYYYMMDD`` keys of the call's start and
     end are added.
 
-    Shuffles: calls and modules are laid out by call id and joined in place;
-    the result and the steps are laid out by (call id, module sequence).
+    Shuffles: every log is laid out by call id once; joined rows stay in place.
     """
     if deduplicate:
         calls = distinct_calls(calls)
-        modules = distinct_modules(modules, by_call=True)
-        steps = distinct_steps(steps, by_module=True)
     call_cols = [F.col(f.name).alias(f"calls_{f.name}") for f in IVR_CALLS.fields]
     c = calls.select(*call_cols)
-    m = modules.select(*[f.name for f in IVR_MODULES.fields])
-    s = steps.select(*[f.name for f in IVR_STEPS.fields])
-    cm = c.join(m, c.calls_ivr_id == m.ivr_id, "left").drop(m.ivr_id)
-    cms = cm.join(
-        s,
-        (cm.calls_ivr_id == s.ivr_id) & (cm.module_sequece == s.module_sequece),
-        "left",
-    ).drop(s.ivr_id).drop(s.module_sequece)
+    ms = modules_with_steps(modules, steps, deduplicate)
+    cms = c.join(ms, c.calls_ivr_id == ms.ivr_id, "left").select("*", F.explode_outer("_modules").alias("_module")) \
+        .select(*c.columns, "module_sequece", "_module.*", "_step.*")
     return cms.select(
         "calls_ivr_id",
         "calls_phone_number",
@@ -92,7 +110,7 @@ def build_detail(calls: DataFrame, modules: DataFrame, steps: DataFrame,
         "calls_ivr_language",
         "calls_steps_module",
         "calls_module_aggregation",
-        cm.module_sequece,
+        "module_sequece",
         "module_name",
         "module_duration",
         "module_result",

@@ -46,6 +46,11 @@ def test_summary_shuffles_calls_once_and_prunes_scans(spark, sf0001, no_broadcas
     assert "PushedFilters: [IsNotNull(phone_number), IsNotNull(start_date)]" in plan
 
 
+def test_detail_shuffles_each_log_once(spark, sf0001, no_broadcast):
+    plan = _plan(mart.detail_frame(spark, sf0001))
+    assert plan.count("Exchange hashpartitioning(ivr_id#") == plan.count("Exchange ") == 2  # calls; modules with steps
+
+
 def test_recall_window_is_never_per_number_alone_over_all_rows(spark, sf0001, no_broadcast):
     plan = _plan(mart.repeated_phone_24h(spark, sf0001))
     # the big window is partitioned by (number, bucket); a per-number window only sees edge rows
