@@ -172,10 +172,14 @@ def orphan_modules(spark: SparkSession, base: str) -> DataFrame:
 
 
 def orphan_steps(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct step rows whose (call id, module sequence) names no module row."""
+    """Distinct step rows whose (call id, module sequence) names no module row.
+
+    Most steps have a module, so they are dropped before repeats are looked
+    for, and by hashing the module keys: the wide step rows are never sorted.
+    """
     _, modules, steps = _ivr(spark, base)
-    keys = modules.select("ivr_id", "module_sequece")
-    return distinct_steps(steps, by_module=True).join(keys, ["ivr_id", "module_sequece"], "left_anti")
+    key = ["ivr_id", "module_sequece"]
+    return steps.repartition(*key).join(modules.select(*key).hint("shuffle_hash"), key, "left_anti").distinct()
 
 
 def calls_without_modules(spark: SparkSession, base: str) -> DataFrame:

@@ -51,6 +51,12 @@ def test_detail_shuffles_each_log_once(spark, sf0001, no_broadcast):
     assert plan.count("Exchange hashpartitioning(ivr_id#") == plan.count("Exchange ") == 2  # calls; modules with steps
 
 
+def test_orphan_steps_are_found_without_sorting_steps(spark, sf0001, no_broadcast):
+    plan = _plan(reports.orphan_steps(spark, sf0001))
+    assert "Sort " not in plan and plan.count("Exchange ") == 2
+    assert plan.index("HashAggregate") < plan.index("ShuffledHashJoin")  # repeats are looked for among orphans only
+
+
 def test_recall_window_is_never_per_number_alone_over_all_rows(spark, sf0001, no_broadcast):
     plan = _plan(mart.repeated_phone_24h(spark, sf0001))
     # the big window is partitioned by (number, bucket); a per-number window only sees edge rows
