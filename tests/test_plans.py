@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter at scale."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from callmart.plans import enrolment, identity, mart, reports
 
@@ -57,6 +58,13 @@ def test_orphan_steps_are_found_without_sorting_steps(spark, sf0001, no_broadcas
     assert plan.index("HashAggregate") < plan.index("ShuffledHashJoin")  # repeats are looked for among orphans only
 
 
+def test_loaded_logs_keep_a_call_together(spark, sf0001, no_broadcast):
+    mart.load_ivr_sources(spark, sf0001, prefix="together_")
+    files = spark.table("together_ivr_steps").select("ivr_id", F.input_file_name().alias("file")).distinct()
+    assert files.select("file").distinct().count() > 1
+    assert files.groupBy("ivr_id").count().where("count > 1").isEmpty()
+
+
 def test_recall_window_is_never_per_number_alone_over_all_rows(spark, sf0001, no_broadcast):
     plan = _plan(mart.repeated_phone_24h(spark, sf0001))
     # the big window is partitioned by (number, bucket); a per-number window only sees edge rows
