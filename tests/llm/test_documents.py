@@ -5,12 +5,14 @@ import hashlib
 import math
 import random
 import re
+import time
 import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from callmart.llm import bpe, domain_scores, near_duplicates, packing, quality_rules, repeats, token_store
+from callmart.llm.storage import stored
 from callmart.llm.tokens import TextEncoder, pack, tokenizer_path
 from callmart.session import scratch_path
 
@@ -324,3 +326,16 @@ def test_equal_rows_are_separate_documents(spark):
     text = hashlib.sha512(b"x").hexdigest() + hashlib.sha512(b"y").hexdigest()
     found = repeats.remove_repeats(spark.createDataFrame([(None, text), (None, text)], "doc_id long, text string")).collect()
     assert sorted(r["n_removed"] for r in found) == [0, len(text)]
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    def shuffle_files():
+        found = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(found.size()) if (name := found.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffle_files()
+    rows = stored(spark.range(1000).repartition(4, "id").groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    end = time.monotonic() + 10  # Spark deletes them in the background
+    while (left := shuffle_files() - before) and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not left and rows.count() == 7
