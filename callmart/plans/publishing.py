@@ -9,12 +9,14 @@ import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from callmart import sources
 from callmart.functions import id_string, is_known
-from callmart.operators.flatten import build_detail
-from callmart.plans.mart import build_summary, summary_frame
+from callmart.operators.neighbours import recall_flags
+from callmart.plans.mart import detail_with_summary, summary_frame, summary_part
 from callmart.schemas import IVR_DETAIL, IVR_SUMMARY
+from callmart.session import small_parts
 
 SECRET_VARIABLE = "CALLMART_TOKEN_SECRET"
 
@@ -26,10 +28,15 @@ def publish_mart(detail: DataFrame, summary: DataFrame) -> DataFrame:
     both hold the same calls, this raises and the published tables stay as they
     were.  Returns ``table_name, rows_published, calls`` for each.
     """
-    staged = {}
-    for name, df, schema in (("ivr_detail", detail, IVR_DETAIL), ("ivr_summary", summary, IVR_SUMMARY)):
-        typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        staged[name] = sources.stage_table(typed, name)
+    return _publish_staged({"ivr_detail": sources.stage_table(_typed(detail, IVR_DETAIL), "ivr_detail"),
+                            "ivr_summary": sources.stage_table(_typed(summary, IVR_SUMMARY), "ivr_summary")})
+
+
+def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _publish_staged(staged: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     per_call = (
         staged["ivr_detail"][0].groupBy(id_string("calls_ivr_id").alias("ivr_id")).agg(F.count(F.lit(1)).alias("_detail"))
         .join(staged["ivr_summary"][0].groupBy("ivr_id").agg(F.count(F.lit(1)).alias("_summary")), "ivr_id", "full"))
@@ -43,15 +50,21 @@ def publish_mart(detail: DataFrame, summary: DataFrame) -> DataFrame:
                            f"{found.in_one_only} calls in only one of the tables")
     for name, (written, path) in staged.items():
         sources.point_table(name, written, path)
-    return summary.sparkSession.createDataFrame(
+    return staged["ivr_detail"][0].sparkSession.createDataFrame(
         [("ivr_detail", found.detail_rows, found.detail_calls), ("ivr_summary", found.summary_rows, found.summary_calls)],
         "table_name string, rows_published long, calls long")
 
 
 def call_mart_publish(spark: SparkSession, base: str) -> DataFrame:
-    """Rebuild the detail and summary tables from the three logs and publish them together."""
+    """Rebuild the detail and summary tables from the three logs and publish them together.
+
+    The logs are laid out by call once, for both tables.
+    """
     logs = sources.read_ivr(spark, base)
-    return publish_mart(build_detail(*logs), build_summary(*logs))
+    with small_parts(spark):
+        rows, path = sources.stage_table(detail_with_summary(*logs, recall_flags(logs[0])), "ivr_detail")
+        return _publish_staged({"ivr_detail": (_typed(rows, IVR_DETAIL), path),
+                                "ivr_summary": sources.stage_table(summary_part(rows), "ivr_summary")})
 
 
 def keyed_token(value: str, kind: str, secret: str) -> Column:

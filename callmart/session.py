@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,3 +62,25 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def small_parts(spark: SparkSession) -> Iterator[None]:
+    """Deal shuffled rows to parts that a task can sort in memory, however large the tables are.
+
+    Adaptive execution joins small parts but never splits one by itself, so a
+    fixed number of them would grow with the input until every sort spills.
+    Build and run the frames inside; the session's own settings come back after.
+    """
+    wanted = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "2000", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m"}
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

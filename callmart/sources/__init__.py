@@ -91,7 +91,7 @@ def stage_table(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """Write ``df`` to a folder of its own, for table ``name``; returns the rows as written, and the folder."""
     spark = df.sparkSession
     path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_published/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path), path
 
 

@@ -106,6 +106,13 @@ def test_both_mart_tables_or_neither(spark, sf0001):
     assert sorted(tuple(r) for r in empty.collect()) == [("ivr_detail", 0, 0), ("ivr_summary", 0, 0)]
 
 
+def test_both_mart_tables_come_from_one_pass_over_the_steps(spark, sf0001, monkeypatch):
+    staged, stage = [], sources.stage_table
+    monkeypatch.setattr(sources, "stage_table", lambda df, name: staged.append(df.inputFiles()) or stage(df, name))
+    publishing.call_mart_publish(spark, sf0001)
+    assert [any("ivr_steps" in file for file in files) for files in staged] == [True, False]
+
+
 def test_pseudonyms(spark, sf0001):
     """The secret is made up for the test."""
     def token(kind, value):
