@@ -15,10 +15,11 @@ from pyspark.sql import types as T
 from callmart import sources
 from callmart.functions import date_id, id_string
 from callmart.operators.flatten import build_detail, distinct_calls
+from callmart.operators.neighbours import recall_flags
 from callmart.operators.ranking import sequence_numbers
-from callmart.plans.mart import build_summary
+from callmart.plans.mart import detail_with_summary, summary_part
 from callmart.schemas import IVR_DELIVERIES, IVR_DETAIL, IVR_SUMMARY
-from callmart.session import reliable_checkpoint
+from callmart.session import reliable_checkpoint, small_parts
 from callmart.sources.ledger import BatchTable, TableVersions, state_folder
 
 _L, _S = T.LongType(), T.StringType()
@@ -37,6 +38,7 @@ def _first_deliveries(deliveries: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- versions of the mart
 
+RECALL_FLAGS = ["repeated_phone_24H", "cause_recall_phone_24H"]
 VERSION_FACTS = T.StructType([T.StructField("delivery_month", _S), T.StructField("detail_rows", _L), T.StructField("calls", _L),
                               T.StructField("repeated_calls", _L), T.StructField("recall_calls", _L)])
 
@@ -55,37 +57,76 @@ def call_mart_versions(spark: SparkSession, base: str, folder: str | None = None
     Months that have a version keep it.  A month's detail rows are written once
     and shared by later versions; the summary is written anew, because later
     calls change the 24-hour flags of earlier ones.
+
+    The logs are laid out once for all months that wait, not once a month.
     """
     store = mart_versions(spark, folder or state_folder(spark, "call_mart_versions", base))
-    calls, modules, steps = sources.read_ivr(spark, base)
-    arrived = reliable_checkpoint(_first_deliveries(_deliveries(spark, base, calls)).select(
-        "ivr_id", F.floor(F.col("delivery_id") / 100).alias("month")))
-    done = {r.delivery_month for r in store.versions().select("delivery_month").collect()}
-    for month in sorted(r.month for r in arrived.select("month").distinct().collect()):
-        name = f"{month // 100:04d}-{month % 100:02d}"
-        if name in done:
-            continue
+    logs = sources.read_ivr(spark, base)
+    with small_parts(spark):
+        arrived = reliable_checkpoint(_first_deliveries(_deliveries(spark, base, logs[0])).select(
+            "ivr_id", F.floor(F.col("delivery_id") / 100).alias("month")))
+        _publish_months(store, logs, arrived)
+    if not store.versions().isEmpty():
+        store.show_as({"ivr_detail": "mart_detail", "ivr_summary": "mart_summary"})
+    return store.versions()
+
 
-        def facts(written, name=name):
+def _publish_months(store: TableVersions, logs: tuple[DataFrame, DataFrame, DataFrame], arrived: DataFrame) -> None:
+    """Publish a version for each month of ``arrived`` (``ivr_id, month``) that has none."""
+    done = {r.delivery_month for r in store.versions().select("delivery_month").collect()}
+    arrivals = sorted(map(tuple, arrived.groupBy("month").count().collect()))
+    names = {month: f"{month // 100:04d}-{month % 100:02d}" for month, _ in arrivals}
+    waiting = [month for month, name in names.items() if name not in done]
+    if not waiting:
+        return
+    # what came after its month's version goes into the next one; calls of earlier versions are there from the start (0)
+    known = arrived.where(F.col("month") <= waiting[-1]).withColumn(
+        "enters", F.array_min(F.filter(F.array(*[F.lit(m).cast("long") for m in waiting]), lambda m: m >= F.col("month"))))
+    if done:
+        before = store.read("ivr_summary")
+        present = before.select(F.col("ivr_id").cast("long").alias("ivr_id"), F.lit(0).cast("long").alias("_present"))
+        known = reliable_checkpoint(known.join(present, "ivr_id", "left").withColumn("enters", F.coalesce("_present", "enters")))
+    fresh = known.where(F.col("enters") > 0).select("ivr_id", "enters")
+    since = _flagged_since(logs[0], known, waiting)
+    if done:
+        since = reliable_checkpoint(since)
+        logs = tuple(log.join(fresh, "ivr_id", "left_semi") for log in logs)
+    rows = detail_with_summary(*logs, fresh.join(since, "ivr_id", "left"), how="inner", keep=["enters"])
+    written, batch_of = store.stage("ivr_detail", rows, "enters")
+    for month in waiting:
+        flags = [f"repeated_since <= {month}", f"recall_since <= {month}"]
+        summary = summary_part(written.where(F.col("enters") <= month), *[f"_summary.{flag}" for flag in flags])
+        if done:
+            flagged = since.select(F.col("ivr_id").cast("string").alias("ivr_id"), *[
+                F.expr(flag).cast("long").alias(name) for flag, name in zip(flags, RECALL_FLAGS, strict=True)])
+            summary = summary.unionByName(before.drop(*RECALL_FLAGS).join(flagged, "ivr_id", "left").fillna(0, RECALL_FLAGS))
+        expected = sum(calls for other, calls in arrivals if other <= month)
+
+        def facts(written, name=names[month], expected=expected):
             found = written["ivr_summary"].agg(
                 F.count(F.lit(1)), F.count_distinct("ivr_id"), F.coalesce(F.sum("repeated_phone_24H"), F.lit(0)),
                 F.coalesce(F.sum("cause_recall_phone_24H"), F.lit(0))).first()
             detail = written["ivr_detail"].agg(F.count(F.lit(1)), F.count_distinct("calls_ivr_id")).first()
-            if not found[0] == found[1] == detail[1]:
-                raise RuntimeError(f"{name} not published: {found[0]} summary rows, {found[1]} and {detail[1]} calls")
+            if not found[0] == found[1] == detail[1] == expected:
+                raise RuntimeError(f"{name} not published: {found[0]} summary rows, {found[1]} and {detail[1]} calls, of {expected}")
             return name, detail[0], found[0], found[2], found[3]
 
-        def logs_of(ids: DataFrame) -> list[DataFrame]:
-            return [log.join(ids, "ivr_id", "left_semi") for log in (calls, modules, steps)]
+        store.publish({"ivr_detail": batch_of(month), "ivr_summary": summary}, facts, growing=["ivr_detail"])
 
-        here = arrived.where(F.col("month") <= month).select("ivr_id")
-        fresh = here
-        if not store.versions().isEmpty():  # what came after its month's version goes into the next one
-            fresh = here.join(store.read("ivr_detail").select(F.col("calls_ivr_id").alias("ivr_id")), "ivr_id", "left_anti")
-        store.publish({"ivr_detail": build_detail(*logs_of(fresh)), "ivr_summary": build_summary(*logs_of(here))}, facts, growing=["ivr_detail"])
-    if not store.versions().isEmpty():
-        store.show_as({"ivr_detail": "mart_detail", "ivr_summary": "mart_summary"})
-    return store.versions()
+
+def _flagged_since(calls: DataFrame, known: DataFrame, months: list[int]) -> DataFrame:
+    """``ivr_id, repeated_since, recall_since``: the first of ``months`` in whose version a flag of the call is 1.
+
+    ``known`` says from which month on a call counts (``enters``).  A flag that is
+    1 stays so, because calls are only added.
+    """
+    versions = F.filter(F.array(*[F.lit(m).cast("long") for m in months]), lambda m: m >= F.col("enters"))
+    timed = calls.where(F.col("phone_number").isNotNull() & F.col("start_date").isNotNull()).select("ivr_id", "phone_number", "start_date")
+    seen = timed.join(known.select("ivr_id", "enters"), "ivr_id").withColumn("version", F.explode(versions)).select(
+        F.struct("ivr_id", "version").alias("call"), F.concat("version", F.lit(" "), "phone_number").alias("line"), "start_date")
+    repeated, recall = [F.min(F.when(F.col(flag) == 1, F.col("call.version"))) for flag in RECALL_FLAGS]
+    return (recall_flags(seen, phone="line", call_id="call").where(" OR ".join(f"{flag} = 1" for flag in RECALL_FLAGS))
+            .groupBy(F.col("call.ivr_id").alias("ivr_id")).agg(repeated.alias("repeated_since"), recall.alias("recall_since")))
 
 
 # ---------------------------------------------------------------- inserts into the filled detail table

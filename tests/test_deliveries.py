@@ -54,6 +54,12 @@ def test_versions_hold_the_calls_of_their_months(spark, request, tmp_path, scale
     assert spark.table("mart_detail").count() == versions[last].detail_rows
 
 
+def test_waiting_months_share_one_pass_over_the_logs(spark, sf0001, tmp_path, monkeypatch):
+    built, build = [], mart.build_detail
+    monkeypatch.setattr(mart, "build_detail", lambda *logs: built.append(1) or build(*logs))
+    assert deliveries.call_mart_versions(spark, sf0001, str(tmp_path)).count() > 2 and len(built) == 1
+
+
 @pytest.mark.parametrize("scale", ["sf0001", "odd"])
 def test_deliveries_are_inserted_once(spark, request, tmp_path, scale):
     base = request.getfixturevalue(scale)
