@@ -149,6 +149,17 @@ def detail_delivery_inserts(spark: SparkSession, base: str, folder: str | None =
     the same call add nothing and count as skipped.  View ``view`` shows the table.
     """
     store = delivered_detail(spark, folder or state_folder(spark, "detail_delivery_inserts", base))
+    with small_parts(spark):
+        _insert_waiting(store, base)
+    if not store.ledger().isEmpty():
+        if MISSPELT in store.columns():
+            store.rename(MISSPELT, RIGHT)
+        store.show_as(view)
+    return store.ledger()
+
+
+def _insert_waiting(store: BatchTable, base: str) -> None:
+    spark = store.spark
     logs = sources.read_ivr(spark, base)
     waiting = reliable_checkpoint(_deliveries(spark, base, logs[0]).join(store.ledger().select("delivery_id"), "delivery_id", "left_anti"))
     if not waiting.isEmpty():
@@ -163,11 +174,6 @@ def detail_delivery_inserts(spark: SparkSession, base: str, folder: str | None =
                     .fillna(0, ["calls_inserted", "rows_inserted"]).withColumn("calls_skipped", F.col("calls") - F.col("calls_inserted")))
 
         store.insert(detail, entries, columns=[MISSPELT if MISSPELT in store.columns() and c == RIGHT else c for c in detail.columns])
-    if not store.ledger().isEmpty():
-        if MISSPELT in store.columns():
-            store.rename(MISSPELT, RIGHT)
-        store.show_as(view)
-    return store.ledger()
 
 
 # ---------------------------------------------------------------- keys that stay

@@ -60,6 +60,14 @@ def test_waiting_months_share_one_pass_over_the_logs(spark, sf0001, tmp_path, mo
     assert deliveries.call_mart_versions(spark, sf0001, str(tmp_path)).count() > 2 and len(built) == 1
 
 
+def test_inserts_sort_small_parts(spark, sf0001, tmp_path, monkeypatch):
+    size, seen, insert = "spark.sql.adaptive.advisoryPartitionSizeInBytes", [], BatchTable.insert
+    before = spark.conf.get(size, None)
+    monkeypatch.setattr(BatchTable, "insert", lambda *given, **named: seen.append(spark.conf.get(size)) or insert(*given, **named))
+    deliveries.detail_delivery_inserts(spark, sf0001, str(tmp_path))
+    assert seen == ["32m"] and spark.conf.get(size, None) == before
+
+
 @pytest.mark.parametrize("scale", ["sf0001", "odd"])
 def test_deliveries_are_inserted_once(spark, request, tmp_path, scale):
     base = request.getfixturevalue(scale)
